@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattledger.functions.payload import kind, number_value
+from wattledger.functions.payload import number_value
 from wattledger.functions.text import utrim
 
 # The six numeric members of an energy reply, in the order their warnings are listed.
@@ -16,34 +16,43 @@ _EUROPEAN = r"\d\.\d{3},\d{2}"
 _DECIMAL = r"^-?(\d+\.?\d*|\.\d+)$"
 
 
-def coerce_number(x: Column) -> Column:
-    """Coerce a VARIANT member to ``struct<value double, code string>``.
+def number_text(x: Column) -> Column:
+    """The trimmed text of a VARIANT member (null unless it is text)."""
+    return utrim(F.try_variant_get(x, "$", "string"))
+
+
+def number_digits(text: Column) -> Column:
+    """A printed amount reduced to digits, '.' and '-' (European grouping rewritten first)."""
+    plain = F.when(text.rlike(_EUROPEAN), F.translate(F.regexp_replace(text, r"\.", ""), ",", ".")).otherwise(text)
+    return F.regexp_replace(plain, r"[^0-9.\-]", "")
+
+
+def number_value_and_code(x: Column, k: Column, digits: Column) -> Column:
+    """``struct<value double, code string>`` from a member, its JSON kind and its digit text.
 
     Absent or JSON null: null, no code. Boolean: NUM_BOOL. Array or object: NUM_TYPE.
-    Number: kept (NaN too). String: trimmed; European grouping is rewritten to a plain
-    decimal; every character but digits, '.' and '-' is dropped; nothing left (or only '-')
-    is NUM_EMPTY, a non-decimal rest NUM_INVALID. A negative result becomes null, NEGATIVE.
+    Number: kept (NaN too). Text: nothing left (or only '-') is NUM_EMPTY, a non-decimal rest
+    NUM_INVALID. A negative result becomes null with NEGATIVE.
     """
-    k = kind(x)
-    s = utrim(F.try_variant_get(x, "$", "string"))
-    s = F.when(s.rlike(_EUROPEAN), F.translate(F.regexp_replace(s, r"\.", ""), ",", ".")).otherwise(s)
-    digits = F.regexp_replace(s, r"[^0-9.\-]", "")
+    is_text = k == "string"
     empty = (digits == "") | (digits == "-")
     valid = digits.rlike(_DECIMAL)
-    parsed = (
-        F.when(k == "number", number_value(x))
-        .when((k == "string") & valid, digits.try_cast("double"))
-    )
+    parsed = F.when(k == "number", number_value(x)).when(is_text & valid, digits.try_cast("double"))
     code = (
         F.when(k == "boolean", F.lit("NUM_BOOL"))
         .when(k.isin("array", "object"), F.lit("NUM_TYPE"))
-        .when((k == "string") & empty, F.lit("NUM_EMPTY"))
-        .when((k == "string") & ~valid, F.lit("NUM_INVALID"))
+        .when(is_text & empty, F.lit("NUM_EMPTY"))
+        .when(is_text & ~valid, F.lit("NUM_INVALID"))
     )
-    negative = parsed < 0
+    return F.struct(parsed.alias("value"), code.alias("code"))
+
+
+def non_negative(result: Column) -> Column:
+    """A negative coerced value becomes null with the code NEGATIVE."""
+    negative = result.getField("value") < 0
     return F.struct(
-        F.when(negative, F.lit(None).cast("double")).otherwise(parsed).alias("value"),
-        F.when(negative, F.lit("NEGATIVE")).otherwise(code).alias("code"),
+        F.when(negative, F.lit(None).cast("double")).otherwise(result.getField("value")).alias("value"),
+        F.when(negative, F.lit("NEGATIVE")).otherwise(result.getField("code")).alias("code"),
     )
 
 
