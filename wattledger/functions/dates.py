@@ -20,73 +20,89 @@ MONTHS_FULL = (
 MONTHS_ABBR = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _SP = UNICODE_SPACE + "+"
-_FULL = "(" + "|".join(MONTHS_FULL) + ")"
-_ABBR = "(" + "|".join(MONTHS_ABBR) + ")"
-_D = r"(\d{1,2})"
-_Y4 = r"(\d{4})"
-_Y2 = r"(\d{2})"
-
-
-def _month_number(name: Column, names: tuple[str, ...]) -> Column:
-    lookup = F.create_map(*[x for i, n in enumerate(names, 1) for x in (F.lit(n), F.lit(i))])
-    return F.element_at(lookup, F.lower(name))
-
-
-# Invoice date layouts in priority order: (regex, which groups are year / month / day,
-# month kind: "num", "full" or "abbr", two-digit year?)
-_DATE_LAYOUTS = [
-    (rf"^{_Y4}-{_D}-{_D}$", (1, 2, 3), "num", False),  # yyyy-M-d
-    (rf"^{_D}/{_D}/{_Y4}$", (3, 2, 1), "num", False),  # d/M/yyyy
-    (rf"^{_D}/{_D}/{_Y4}$", (3, 1, 2), "num", False),  # M/d/yyyy
-    (rf"^{_D}-{_D}-{_Y4}$", (3, 2, 1), "num", False),  # d-M-yyyy
-    (rf"^{_D}\.{_D}\.{_Y4}$", (3, 2, 1), "num", False),  # d.M.yyyy
-    (rf"(?i)^{_FULL}{_SP}{_D},{_SP}{_Y4}$", (3, 1, 2), "full", False),  # MMMM d, yyyy
-    (rf"(?i)^{_D}{_SP}{_FULL}{_SP}{_Y4}$", (3, 2, 1), "full", False),  # d MMMM yyyy
-    (rf"(?i)^{_ABBR}{_SP}{_D},{_SP}{_Y4}$", (3, 1, 2), "abbr", False),  # MMM d, yyyy
-    (rf"(?i)^{_D}{_SP}{_ABBR}{_SP}{_Y4}$", (3, 2, 1), "abbr", False),  # d MMM yyyy
-    (rf"^{_Y4}/{_D}/{_D}$", (1, 2, 3), "num", False),  # yyyy/M/d
-    (rf"^{_D}/{_D}/{_Y2}$", (3, 2, 1), "num", True),  # d/M/yy
-    (rf"^{_D}/{_D}/{_Y2}$", (3, 1, 2), "num", True),  # M/d/yy
-]
-
-# Billing period layouts in priority order: (regex, year group, month group, month kind).
-_PERIOD_LAYOUTS = [
-    (rf"^{_Y4}-{_D}$", 1, 2, "num"),  # yyyy-M
-    (rf"(?i)^{_FULL}{_SP}{_Y4}$", 2, 1, "full"),  # MMMM yyyy
-    (rf"(?i)^{_ABBR}{_SP}{_Y4}$", 2, 1, "abbr"),  # MMM yyyy
-    (rf"^{_D}/{_Y4}$", 2, 1, "num"),  # M/yyyy
-    (rf"^{_D}-{_Y4}$", 2, 1, "num"),  # M-yyyy
-]
-
-
-def _month(text: Column, pattern: str, group: int, month_kind: str) -> Column:
-    raw = F.regexp_extract(text, pattern, group)
-    if month_kind == "full":
-        return _month_number(raw, MONTHS_FULL)
-    if month_kind == "abbr":
-        return _month_number(raw, MONTHS_ABBR)
-    return raw.try_cast("int")
+
+# Layout families, each matched by one pattern:
+#   numeric dates  <digits><sep><digits><sep><digits>  (yyyy-M-d, d/M/yyyy, M/d/yyyy, d-M-yyyy,
+#                  d.M.yyyy, yyyy/M/d, d/M/yy, M/d/yy)
+#   month first    <name> d, yyyy                      (MMMM d, yyyy and MMM d, yyyy)
+#   day first      d <name> yyyy                       (d MMMM yyyy and d MMM yyyy)
+_NUMERIC_DATE = r"^(\d{1,4})([-/.])(\d{1,2})([-/.])(\d{1,4})$"
+_NAME_FIRST = rf"(?i)^(\p{{L}}+){_SP}(\d{{1,2}}),{_SP}(\d{{4}})$"
+_DAY_FIRST = rf"(?i)^(\d{{1,2}}){_SP}(\p{{L}}+){_SP}(\d{{4}})$"
+
+# Period families: yyyy-M; <name> yyyy (MMMM yyyy, MMM yyyy); M/yyyy and M-yyyy.
+_PERIOD_NUMERIC = r"^(\d{4})-(\d{1,2})$"
+_PERIOD_NAME = rf"(?i)^(\p{{L}}+){_SP}(\d{{4}})$"
+_PERIOD_MONTH_FIRST = r"^(\d{1,2})([/-])(\d{4})$"
+
+
+def _month_number(name: Column) -> Column:
+    """Month number of an English month name, full or three-letter, in any case."""
+    pairs = []
+    for i, full in enumerate(MONTHS_FULL, 1):
+        pairs += [F.lit(full), F.lit(i)]
+    for i, abbr in enumerate(MONTHS_ABBR, 1):
+        if abbr != "may":
+            pairs += [F.lit(abbr), F.lit(i)]
+    return F.element_at(F.create_map(*pairs), F.lower(name))
 
 
 def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date, or null when it does not exist (30 February, month 13)."""
     return F.when(
-        month.between(1, 12) & day.between(1, 31),
+        year.between(1, 9999) & month.between(1, 12) & day.between(1, 31),
         F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd"),
     )
 
 
+def _groups(text: Column, pattern: str, n: int) -> list[Column]:
+    return [F.regexp_extract(text, pattern, i) for i in range(1, n + 1)]
+
+
 def parse_invoice_date(text: Column) -> Column:
     """The date of the first matching layout, or null (text assumed trimmed)."""
-    candidates = []
-    for pattern, (gy, gm, gd), month_kind, two_digit in _DATE_LAYOUTS:
-        year = F.regexp_extract(text, pattern, gy).try_cast("int")
-        if two_digit:
-            year = F.when(year >= 69, year + 1900).otherwise(year + 2000)
-        month = _month(text, pattern, gm, month_kind)
-        day = F.regexp_extract(text, pattern, gd).try_cast("int")
-        candidates.append(F.when(text.rlike(pattern), _calendar_date(year, month, day)))
-    return F.coalesce(*candidates)
+    g1, s1, g2, s2, g3 = _groups(text, _NUMERIC_DATE, 5)
+    a, b, c = g1.try_cast("int"), g2.try_cast("int"), g3.try_cast("int")
+    la, lc = F.length(g1), F.length(g3)
+    short = la <= 2
+    two_digit_year = F.when(c >= 69, c + 1900).otherwise(c + 2000)
+
+    def sep(x: str) -> Column:
+        return (s1 == x) & (s2 == x)
+
+    numeric = [
+        F.when((la == 4) & sep("-") & (lc <= 2), _calendar_date(a, b, c)),  # yyyy-M-d
+        F.when(short & sep("/") & (lc == 4), _calendar_date(c, b, a)),  # d/M/yyyy
+        F.when(short & sep("/") & (lc == 4), _calendar_date(c, a, b)),  # M/d/yyyy
+        F.when(short & sep("-") & (lc == 4), _calendar_date(c, b, a)),  # d-M-yyyy
+        F.when(short & sep(".") & (lc == 4), _calendar_date(c, b, a)),  # d.M.yyyy
+        F.when((la == 4) & sep("/") & (lc <= 2), _calendar_date(a, b, c)),  # yyyy/M/d
+        F.when(short & sep("/") & (lc == 2), _calendar_date(two_digit_year, b, a)),  # d/M/yy
+        F.when(short & sep("/") & (lc == 2), _calendar_date(two_digit_year, a, b)),  # M/d/yy
+    ]
+    n1, n2, n3 = _groups(text, _NAME_FIRST, 3)
+    d1, d2, d3 = _groups(text, _DAY_FIRST, 3)
+    named = [
+        F.when(n1 != "", _calendar_date(n3.try_cast("int"), _month_number(n1), n2.try_cast("int"))),
+        F.when(d1 != "", _calendar_date(d3.try_cast("int"), _month_number(d2), d1.try_cast("int"))),
+    ]
+    return F.when(text.isNotNull(), F.coalesce(*numeric, *named))
+
+
+def parse_period(text: Column) -> Column:
+    """yyyy-MM of the first matching period layout, or null (text assumed trimmed)."""
+    y1, m1 = _groups(text, _PERIOD_NUMERIC, 2)
+    n1, y2 = _groups(text, _PERIOD_NAME, 2)
+    m3, _sep, y3 = _groups(text, _PERIOD_MONTH_FIRST, 3)
+
+    def ym(year: Column, month: Column) -> Column:
+        return F.when(month.between(1, 12), F.format_string("%04d-%02d", year, month))
+
+    return F.coalesce(
+        F.when(y1 != "", ym(y1.try_cast("int"), m1.try_cast("int"))),
+        F.when(n1 != "", ym(y2.try_cast("int"), _month_number(n1))),
+        F.when(m3 != "", ym(y3.try_cast("int"), m3.try_cast("int"))),
+    )
 
 
 def normalise_date(col: Column) -> Column:
@@ -104,18 +120,6 @@ def normalise_date(col: Column) -> Column:
     return F.struct(value.alias("value"), code.alias("code"))
 
 
-def parse_period(text: Column) -> Column:
-    """yyyy-MM of the first matching period layout, or null (text assumed trimmed)."""
-    candidates = []
-    for pattern, gy, gm, month_kind in _PERIOD_LAYOUTS:
-        year = F.regexp_extract(text, pattern, gy).try_cast("int")
-        month = _month(text, pattern, gm, month_kind)
-        candidates.append(
-            F.when(text.rlike(pattern) & month.between(1, 12), F.format_string("%04d-%02d", year, month))
-        )
-    return F.coalesce(*candidates)
-
-
 def normalise_period(col: Column) -> Column:
     """``struct<value string, code string>`` for a printed billing period.
 

@@ -41,6 +41,7 @@ from wattledger.functions.payload import (
 )
 from wattledger.functions.text import utrim
 from wattledger.operators import checks, conversion
+from wattledger.session import spread_rows
 
 # Members an energy reply is expected to carry, in the order missing ones are listed.
 EXPECTED_KEYS = (
@@ -218,7 +219,7 @@ PARSED_COLUMNS = (
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Steps 1-3: unwrap, isolate and parse every reply."""
-    return parse(isolate(unwrap(replies))).select(*PARSED_COLUMNS)
+    return parse(isolate(unwrap(spread_rows(replies)))).select(*PARSED_COLUMNS)
 
 
 def classify(parsed: DataFrame) -> DataFrame:

@@ -65,3 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "wattledger", *parts, uuid.uuid4().hex])
+
+
+def spread_rows(df):
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    CPU-heavy per-row work (JSON parsing, regular expressions) on a small input held in one
+    file would otherwise run in a single task. Large inputs already have many splits and are
+    left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
