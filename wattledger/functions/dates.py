@@ -105,29 +105,33 @@ def parse_period(text: Column) -> Column:
     )
 
 
-def normalise_date(col: Column) -> Column:
-    """``struct<value string, code string>`` for a printed invoice date.
+def normalise_date_parsed(t: Column, parsed: Column) -> Column:
+    """``struct<value string, code string>`` of a trimmed date text and its :func:`parse_invoice_date`.
 
     Blank: null. ISO-shaped text (dddd-dd-dd) is kept unchecked. Otherwise the first layout
-    that fits gives yyyy-MM-dd; no fit keeps the trimmed text with DATE_UNPARSED.
+    that fits gives yyyy-MM-dd; no fit keeps the trimmed text with DATE_UNPARSED. Pass the
+    parsed date as a column of its own so the parser runs once per row.
     """
-    t = utrim(col)
-    parsed = F.date_format(parse_invoice_date(t), "yyyy-MM-dd")
+    iso_text = F.date_format(parsed, "yyyy-MM-dd")
     blank = t.isNull() | (t == "")
     iso = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
-    value = F.when(blank, F.lit(None).cast("string")).when(iso, t).otherwise(F.coalesce(parsed, t))
+    value = F.when(blank, F.lit(None).cast("string")).when(iso, t).otherwise(F.coalesce(iso_text, t))
     code = F.when(~blank & ~iso & parsed.isNull(), F.lit("DATE_UNPARSED"))
     return F.struct(value.alias("value"), code.alias("code"))
 
 
-def normalise_period(col: Column) -> Column:
-    """``struct<value string, code string>`` for a printed billing period.
+def normalise_date(col: Column) -> Column:
+    """:func:`normalise_date_parsed` of a printed date in one expression (for small inputs)."""
+    t = utrim(col)
+    return normalise_date_parsed(t, parse_invoice_date(t))
+
+
+def normalise_period_parsed(t: Column, parsed: Column) -> Column:
+    """``struct<value string, code string>`` of a trimmed period text and its :func:`parse_period`.
 
     Blank: null. dddd-dd is kept unchecked; dddd-dd-dd is cut to its month. Otherwise the
     first layout that fits gives yyyy-MM; no fit keeps the trimmed text with PERIOD_UNPARSED.
     """
-    t = utrim(col)
-    parsed = parse_period(t)
     blank = t.isNull() | (t == "")
     month_shape = t.rlike(r"^\d{4}-\d{2}$")
     iso_date = t.rlike(r"^\d{4}-\d{2}-\d{2}$")
@@ -139,3 +143,9 @@ def normalise_period(col: Column) -> Column:
     )
     code = F.when(~blank & ~month_shape & ~iso_date & parsed.isNull(), F.lit("PERIOD_UNPARSED"))
     return F.struct(value.alias("value"), code.alias("code"))
+
+
+def normalise_period(col: Column) -> Column:
+    """:func:`normalise_period_parsed` of a printed period in one expression (for small inputs)."""
+    t = utrim(col)
+    return normalise_period_parsed(t, parse_period(t))

@@ -4,8 +4,8 @@
 rows are range-partitioned and sorted by Spark's global sort, each row gets
 ``monotonically_increasing_id`` (partition index in the high bits, place within the
 partition in the low bits), and the per-partition row counts — one small row per
-partition — are turned into offsets. The sorted rows are checkpointed first so that both
-uses see the same partitioning, and a lost executor recomputes nothing before the sort.
+partition — are turned into offsets. The sorted, numbered rows are saved once so that both
+uses see the same numbers, and a lost executor recomputes nothing before the sort.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.session import materialize
+
 _LOW_BITS = 33
 
 
@@ -21,11 +23,7 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
 
     ``order`` must be a total order (end with a unique key) for positions to be repeatable.
     """
-    spark = df.sparkSession
-    from wattledger.session import checkpoint_root
-
-    checkpoint_root(spark)
-    tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), "positions")
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_row_id"), _LOW_BITS)).withColumn(
         "_local", F.col("_row_id").bitwiseAND((1 << _LOW_BITS) - 1)
     )
@@ -40,5 +38,4 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
     positioned = tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + F.col("_local") + 1).cast("int")
     )
-    # A broadcast join keeps the order of the sorted side, so rows stay in position order.
     return positioned.drop("_row_id", "_part", "_local", "_offset")

@@ -22,7 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger import PIPELINE_VERSION
-from wattledger.functions.dates import normalise_date, normalise_period
+from wattledger.functions.dates import (
+    normalise_date_parsed,
+    normalise_period_parsed,
+    parse_invoice_date,
+    parse_period,
+)
 from wattledger.functions.numbers import (
     NUMERIC_FIELDS,
     non_negative,
@@ -172,7 +177,11 @@ def null_impossible_pue(df: DataFrame) -> DataFrame:
 
 
 def normalise_dates(df: DataFrame) -> DataFrame:
-    """``invoice_date`` and ``period`` normalised, with ``date_warning`` and ``period_warning``."""
+    """``invoice_date`` and ``period`` normalised, with ``date_warning`` and ``period_warning``.
+
+    Trimmed text, parsed value and the final value each get their own projection, so the
+    layout parsers run once per row and the generated code stays small.
+    """
     staged = df.select(
         "*",
         utrim(as_text(F.col("m_invoice_date"))).alias("_date_text"),
@@ -180,8 +189,13 @@ def normalise_dates(df: DataFrame) -> DataFrame:
     )
     staged = staged.select(
         "*",
-        normalise_date(F.col("_date_text")).alias("_d"),
-        normalise_period(F.col("_period_text")).alias("_p"),
+        parse_invoice_date(F.col("_date_text")).alias("_date_parsed"),
+        parse_period(F.col("_period_text")).alias("_period_parsed"),
+    )
+    staged = staged.select(
+        "*",
+        normalise_date_parsed(F.col("_date_text"), F.col("_date_parsed")).alias("_d"),
+        normalise_period_parsed(F.col("_period_text"), F.col("_period_parsed")).alias("_p"),
     )
     return staged.select(
         "*",
@@ -189,7 +203,7 @@ def normalise_dates(df: DataFrame) -> DataFrame:
         F.col("_d.code").alias("date_warning"),
         F.col("_p.value").alias("period"),
         F.col("_p.code").alias("period_warning"),
-    ).drop("_d", "_p", "_date_text", "_period_text")
+    ).drop("_d", "_p", "_date_text", "_period_text", "_date_parsed", "_period_parsed")
 
 
 def required_check(df: DataFrame) -> DataFrame:

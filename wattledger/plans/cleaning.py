@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 from wattledger.operators import line_items, replies
 from wattledger.schemas import INVOICE_COLUMNS
-from wattledger.session import checkpoint_root, work_path
+from wattledger.session import checkpoint_root, materialize, work_path
 from wattledger.sources import store
 from wattledger.sources.tables import read_table
 
 
 def parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrapped, isolated and parsed replies, saved once in the checkpoint folder."""
-    checkpoint_root(spark)
-    return replies.parse_replies(read_table(spark, data_dir, "extraction_replies")).checkpoint(eager=True)
+    return materialize(replies.parse_replies(read_table(spark, data_dir, "extraction_replies")), "parsed-replies")
 
 
 def analysed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully cleaned and classified replies, saved once in the checkpoint folder."""
-    return replies.classify(parsed_replies(spark, data_dir)).checkpoint(eager=True)
+    return materialize(replies.classify(parsed_replies(spark, data_dir)), "analysed-replies")
 
 
 def _parsed_ok(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +146,13 @@ def process_batch(
 ) -> ProcessResult:
     """Clean one batch of replies into ``store_dir``: quarantine, log, current table, outcomes.
 
-    The analysed batch is checkpointed once, so the model replies are parsed once although
-    several outputs are written from them. Every write replaces that batch's earlier
+    The parsed and the analysed batch are each saved once, so the model replies are parsed
+    once although several outputs are written from them. Every write replaces that batch's earlier
     attempt, so rerunning a batch after a failure leaves the same store.
     """
     checkpoint_root(batch.sparkSession)
-    parsed = replies.parse_replies(batch).checkpoint(eager=True)
-    analysed = replies.classify(parsed).checkpoint(eager=True)
+    parsed = materialize(replies.parse_replies(batch), "parsed-replies")
+    analysed = materialize(replies.classify(parsed), "analysed-replies")
     outcome_rows = replies.outcomes(analysed)
     store.write_batch(outcome_rows, f"{store_dir}/outcomes", batch_id)
     rejected = analysed.where(F.col("status") == "rejected").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.config import load_config
 from wattledger.operators import extraction, inference
 from wattledger.plans.cleaning import process_batch
-from wattledger.session import checkpoint_root, spread_rows, work_path
+from wattledger.session import materialize, spread_rows, work_path
 from wattledger.sources import documents
 from wattledger.sources.tables import read_table
 
@@ -93,10 +93,9 @@ def ingest_documents(
     once: its output is saved before the cleaning job branches into its writes.
     """
     spark = files.sparkSession
-    checkpoint_root(spark)
     settings = load_config().extraction
     requests = documents.build_extraction_requests(files, settings).join(files.select("path", "content"), "path")
-    extracted = inference.batch_extract(requests, extractor_factory, parallelism).checkpoint(eager=True)
+    extracted = materialize(inference.batch_extract(requests, extractor_factory, parallelism), "extracted")
     keyed = extracted.withColumn("doc_id", F.xxhash64("path"))
     if extractor_factory is inference.PdfTextLayerExtractor:
         texts = keyed.where(F.col("reply_text").isNotNull()).select("doc_id", F.col("path").alias("source_file"), F.col("reply_text").alias("text"))

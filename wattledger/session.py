@@ -78,3 +78,15 @@ def spread_rows(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df, label: str):
+    """Save ``df`` once as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single time and keeps
+    the columnar layout. Later steps read the saved table, so a lost executor never re-runs
+    the work before it.
+    """
+    path = work_path(df.sparkSession, "saved", label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

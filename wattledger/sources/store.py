@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattledger.operators.current import latest_per_key
 from wattledger.schemas import INVOICE_COLUMNS, INVOICE_RECORD
-from wattledger.session import checkpoint_root
+from wattledger.session import materialize
 
 # Hash buckets of the current table. Each upsert rewrites only the buckets it touches.
 DEFAULT_BUCKETS = 16
@@ -93,7 +93,6 @@ def read_invoice_json_folder(spark: SparkSession, path: str) -> tuple[DataFrame,
     the read; ``invoice_date`` is read as text so an unparsed date never rejects a row.
     Returns ``(records, unreadable)``; ``unreadable`` holds the raw text of skipped lines.
     """
-    checkpoint_root(spark)
     schema = StructType(INVOICE_RECORD.fields + [StructField("_corrupt_record", StringType())])
     raw = (
         spark.read.schema(schema)
@@ -103,7 +102,8 @@ def read_invoice_json_folder(spark: SparkSession, path: str) -> tuple[DataFrame,
         .option("recursiveFileLookup", True)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .json(path)
-    ).checkpoint(eager=True)
+    )
+    raw = materialize(raw, "json-read")
     good = raw.where(F.col("_corrupt_record").isNull()).select(*INVOICE_COLUMNS).withColumn(
         "data_quality_warnings", F.coalesce("data_quality_warnings", F.array().cast("array<string>"))
     )
