@@ -85,6 +85,15 @@ def number_value(x: Column) -> Column:
     )
 
 
+def is_object(x: Column) -> Column:
+    """True when a VARIANT holds a JSON object, false otherwise (null if absent).
+
+    Reading the value as an empty struct succeeds only for objects and copies nothing, where
+    ``schema_of_variant`` would spell out the schema of every member.
+    """
+    return F.when(x.isNotNull(), F.try_variant_get(x, "$", "struct<>").isNotNull())
+
+
 def json_number_or_null(x: Column) -> Column:
     """The value when the member is a JSON number, else null (text, boolean, container, null)."""
     return F.when(kind(x) == "number", number_value(x))

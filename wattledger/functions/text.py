@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 UNICODE_SPACE = (
     r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_TRIM_PATTERN = rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
+# The same characters as one string, for trimming by character set.
+TRIM_CHARACTERS = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def utrim(col: Column) -> Column:
-    """Trim leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    """Trim leading and trailing Unicode white space (``trim`` only removes spaces).
+
+    ``btrim`` with a character set only looks at the two ends of the text, where a regular
+    expression anchored at the end would be tried at every position of a long reply.
+    """
+    return F.btrim(col, F.lit(TRIM_CHARACTERS))
 
 
 def blank_to_null(col: Column) -> Column:

@@ -39,6 +39,7 @@ from wattledger.functions.numbers import (
 from wattledger.functions.payload import (
     as_text,
     field,
+    is_object,
     json_number_or_null,
     kind,
     object_keys,
@@ -101,7 +102,7 @@ def parse(df: DataFrame, candidate: str = "candidate") -> DataFrame:
     outcome = (
         F.when(F.col(candidate).isNull(), F.lit(None).cast("string"))
         .when(F.col("_parsed").isNull(), "invalid_json")
-        .when(kind(F.col("_parsed")) != "object", "not_object")
+        .when(~is_object(F.col("_parsed")), "not_object")
         .otherwise("ok")
     )
     return parsed.withColumn("outcome", outcome).withColumn(
