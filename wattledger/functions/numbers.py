@@ -16,9 +16,12 @@ _EUROPEAN = r"\d\.\d{3},\d{2}"
 _DECIMAL = r"^-?(\d+\.?\d*|\.\d+)$"
 
 
-def number_text(x: Column) -> Column:
-    """The trimmed text of a VARIANT member (null unless it is text)."""
-    return utrim(F.try_variant_get(x, "$", "string"))
+def number_text(x: Column, k: Column) -> Column:
+    """The trimmed text of a VARIANT member of JSON kind ``k``; null unless it is a JSON string.
+
+    Members that are already numbers skip the text clean-up entirely.
+    """
+    return F.when(k == "string", utrim(F.try_variant_get(x, "$", "string")))
 
 
 def number_digits(text: Column) -> Column:

@@ -139,13 +139,10 @@ def coerce_numbers(df: DataFrame) -> DataFrame:
     """Coerce the six numeric fields; ``number_codes`` lists their codes in field order.
 
     Each stage is its own projection over columns of the previous one, which keeps the
-    generated code small: kind and trimmed text, then digits, then value and code.
+    generated code small: kind, trimmed text of text members, then digits, then value and code.
     """
-    out = df.select(
-        "*",
-        *[kind(F.col(f"m_{n}")).alias(f"_k_{n}") for n in NUMERIC_FIELDS],
-        *[number_text(F.col(f"m_{n}")).alias(f"_s_{n}") for n in NUMERIC_FIELDS],
-    )
+    out = df.select("*", *[kind(F.col(f"m_{n}")).alias(f"_k_{n}") for n in NUMERIC_FIELDS])
+    out = out.select("*", *[number_text(F.col(f"m_{n}"), F.col(f"_k_{n}")).alias(f"_s_{n}") for n in NUMERIC_FIELDS])
     out = out.select("*", *[number_digits(F.col(f"_s_{n}")).alias(f"_g_{n}") for n in NUMERIC_FIELDS])
     out = out.select(
         "*",
