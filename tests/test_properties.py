@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from wattledger.functions.rounding import round_binary_half_even
-from wattledger.functions.text import url_form_decode, utrim
+from wattledger.functions.text import TRIM_CHARACTERS, url_form_decode, utrim
 from wattledger.operators import current, reports
 from wattledger.plans import cleaning, dashboard, intake
 from wattledger.schemas import INVOICE_COLUMNS
@@ -39,6 +39,18 @@ def test_unicode_trim(spark):
     assert [r.t for r in df.collect()] == [v.strip() for v in vals]
 
 
+def test_unicode_trim_matches_python_strip(spark):
+    # Random strings over every trimmed character, letters, braces, an emoji and two
+    # characters that look blank but are not white space (zero-width space, BOM).
+    rng = random.Random(11)
+    pool = list(TRIM_CHARACTERS) + list("ab{}\"é\U0001F600\u200b\ufeff")
+    vals = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 10))) for _ in range(3000)]
+    assert set(TRIM_CHARACTERS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, s string")
+    got = {r.i: r.t for r in df.select("i", utrim(F.col("s")).alias("t")).collect()}
+    assert [got[i] for i in range(len(vals))] == [v.strip() for v in vals]
+
+
 def test_current_view_laws(spark, data_dir):
     log = read_table(spark, data_dir, "invoice_records")
     view = current.current_view(log)
