@@ -88,8 +88,8 @@ def labelled_value(text: Column, field: str) -> Column:
     """Text after '<label>:' on the first line carrying one of the field's labels (null if none)."""
     labels = "|".join(_escape(lbl) for lbl in sorted(LABELS[field], key=len, reverse=True))
     pattern = rf"(?im)^[ \t]*(?:{labels})[ \t]*:[ \t]*(.*?)[ \t]*$"
-    value = F.regexp_extract(text, pattern, 1)
-    return F.when(text.rlike(pattern), F.nullif(value, F.lit("")))
+    # No match and an empty value both come back as '', so one scan of the text suffices.
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def _money(value: Column) -> Column:
@@ -174,9 +174,11 @@ def tax_lines(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
-def default_tax(text: Column, net: Column, total: Column) -> Column:
-    """Sum of distinct tax lines; 0.0 when net and total are shown without tax; null without tax information."""
-    lines = tax_lines(text)
+def default_tax(lines: Column, net: Column, total: Column) -> Column:
+    """Sum of the tax lines' amounts; 0.0 when net and total are shown without tax; null without tax information.
+
+    ``lines`` is the result of ``tax_lines``, kept as its own column so the text is scanned once.
+    """
     amounts = F.transform(lines, lambda line: F.coalesce(_money(F.regexp_extract(line, r":(.*)$", 1)), F.lit(0.0)))
     summed = F.aggregate(amounts, F.lit(0.0), lambda acc, x: acc + x)
     return (
@@ -297,11 +299,11 @@ def extract_energy_fields(texts: DataFrame) -> DataFrame:
         _money(F.col("_net")).alias("net_amount"),
         _money(F.col("_total")).alias("total_amount"),
     )
-    staged = with_resolved_dates(staged, "_date_text", "_period_text")
+    staged = with_resolved_dates(staged, "_date_text", "_period_text").withColumn("_tax_lines", tax_lines(t))
     return staged.select(
         "doc_id", "source_file", "vendor", "invoice_number", "invoice_date", "period",
         "net_amount",
-        default_tax(t, F.col("net_amount"), F.col("total_amount")).alias("tax_amount"),
+        default_tax(F.col("_tax_lines"), F.col("net_amount"), F.col("total_amount")).alias("tax_amount"),
         "total_amount",
         _integer_volume(F.col("_kwh")).alias("total_volume_kwh"),
         _decimal(F.col("_rate")).alias("base_rate"),
@@ -339,14 +341,15 @@ def resolve_document_dates(texts: DataFrame) -> DataFrame:
 def document_tax(texts: DataFrame) -> DataFrame:
     t = F.col("text")
     staged = texts.select(
-        "doc_id", "text",
+        "doc_id",
         _money(labelled_value(t, "net_amount")).alias("net_amount"),
         _money(labelled_value(t, "total_amount")).alias("total_amount"),
+        tax_lines(t).alias("_lines"),
     )
     return staged.select(
         "doc_id", "net_amount", "total_amount",
-        F.size(tax_lines(F.col("text"))).cast("int").alias("tax_lines"),
-        default_tax(F.col("text"), F.col("net_amount"), F.col("total_amount")).alias("tax_amount"),
+        F.size("_lines").cast("int").alias("tax_lines"),
+        default_tax(F.col("_lines"), F.col("net_amount"), F.col("total_amount")).alias("tax_amount"),
     )
 
 
