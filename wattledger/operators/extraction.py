@@ -119,7 +119,8 @@ def _english_dates(text: Column) -> Column:
     for names in MONTH_NAMES.values():
         for i, name in enumerate(names):
             out = F.regexp_replace(out, rf"(?iu){_WORD_BEFORE}{name}{_WORD_AFTER}", ENGLISH_MONTHS[i])
-    return out
+    # Every rewrite needs a letter; numeric dates skip the month-name passes.
+    return F.when(text.rlike(r"\p{L}"), out).otherwise(text)
 
 
 def english_date_text(value: Column) -> Column:
