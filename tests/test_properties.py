@@ -6,6 +6,7 @@ import urllib.parse
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from wattledger.functions.payload import is_object, kind, parse_json_strict
 from wattledger.functions.rounding import round_binary_half_even
 from wattledger.functions.text import TRIM_CHARACTERS, url_form_decode, utrim
 from wattledger.operators import current, reports
@@ -124,3 +125,13 @@ def test_plans_stay_in_the_jvm(spark, data_dir):
     # Scans read only the columns a report needs.
     scan = plan(dashboard.dashboard_kpis(spark, data_dir))
     assert "extra_fields" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_object_test_agrees_with_json_kind(spark):
+    vals = ['{}', '{"a": 1}', '{"a": {"b": [1, 2]}}', '[]', '[{}]', '1', '-0.5', 'NaN', '"{}"', '"s"',
+            'null', 'true', 'false', 'not json', None]
+    df = spark.createDataFrame([(v,) for v in vals], "s string").withColumn("v", parse_json_strict(F.col("s")))
+    rows = df.select("s", kind(F.col("v")).alias("k"), is_object(F.col("v")).alias("o")).collect()
+    for r in rows:
+        assert r.o == (None if r.k is None else r.k == "object"), r
+
