@@ -19,6 +19,8 @@ from wattledger.operators.ordering import with_position
 BINS = 128
 # Documents with neighbouring ids that one window holds.
 NEIGHBOURS = 1000
+# Rows of two numbers that are broadcast at most; more are joined by a shuffle.
+MOST_BROADCAST = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Ranks are logarithms between -128 and 32, kept to 40 bits.
@@ -82,23 +84,29 @@ def likeness(one: str, other: str) -> Column:
     return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / either)
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>``: values of the document with the next lower ``doc_id``; of the highest, after the lowest.
+def with_guests(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt into ranges of ``doc_id``, each with the first document of the next range as a guest.
 
-    Ids are unique whole numbers, so a range of ids holds a bounded number of rows and is
-    one window. The first document of the next range joins each window as a last row.
+    Ids are unique whole numbers, so a range holds a bounded number of rows. The next range is
+    the one below; after the lowest comes the highest.
     """
     range_ = F.floor(F.col("doc_id") / NEIGHBOURS)
     heads = docs.where("doc_id IS NOT NULL").groupBy(range_.alias("range")).agg(F.max("doc_id").alias("head"))
     heads = with_position(heads, [F.desc("range")])
     count = heads.count()
-    follows = heads.select((F.pmod(F.col("position") - 2, F.lit(max(count, 1))) + 1).alias("position"), F.col("head").alias("_head"))
-    follows = heads.join(follows, "position").select(F.col("range").alias("_range"), "_head")
-    own = docs.select("doc_id", *columns, range_.alias("_range"), F.lit(0).alias("_guest"))
-    guests = docs.join(follows, F.col("doc_id") == F.col("_head")).select("doc_id", *columns, "_range", F.lit(1).alias("_guest"))
+    before = (F.pmod(F.col("position") - 2, F.lit(max(count, 1))) + 1).alias("position")
+    follows = heads.select("position", F.col("range").alias("_range")).join(heads.select(before, F.col("head").alias("_head")), "position")
+    if count <= MOST_BROADCAST:
+        follows = F.broadcast(follows)
+    own = docs.select("*", range_.alias("_range"), F.lit(0).alias("_guest"))
+    guests = docs.join(follows, F.col("doc_id") == F.col("_head")).select(*docs.columns, "_range", F.lit(1).alias("_guest"))
+    return own.unionByName(guests)
+
+
+def with_next_document(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``with_guests`` without the guests, and ``next_<column>`` of the document that follows by descending id."""
     order = Window.partitionBy("_range").orderBy("_guest", F.desc("doc_id"))
-    both = own.unionByName(guests).select("doc_id", *columns, "_guest", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
-    return both.where("_guest = 0").drop("_guest")
+    return rows.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).where("_guest = 0").drop("_guest", "_range")
 
 
 def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def fingerprint_with_edits(docs: DataFrame) -> DataFrame:
     row as its next document, the last of them an empty one.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next_document(with_samples(docs, "text", "samples"), ["text", "samples"])
+    paired = with_next_document(with_samples(with_guests(docs), "text", "samples"), ["text", "samples"])
     third = F.floor(F.length("text") / 3).cast("int")
     following = F.coalesce("next_text", F.lit(""))
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring(following, F.lit(1), third))
