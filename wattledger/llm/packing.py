@@ -78,12 +78,13 @@ def fit_patterns(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths that the patterns use.
     """
     capacity = len(histogram) - 1
-    there = np.flatnonzero(histogram[:capacity])
-    one, two = (x.ravel() for x in np.meshgrid(there, np.append(0, there), indexing="ij"))
-    three = capacity - one - two
+    # Small numbers keep the table of all pairs small.
+    there = np.flatnonzero(histogram[:capacity]).astype(np.int16 if capacity < 1 << 14 else np.int64)
+    one, two = (x.ravel() for x in np.meshgrid(there, np.concatenate((there[:1] * 0, there)), indexing="ij"))
+    three = there.dtype.type(capacity) - one - two
     fits = (one >= three) & (three >= two) & (three > 0)
     fits[fits] = histogram[three[fits]] > 0
-    patterns = np.stack([one[fits], three[fits], two[fits]], 1)
+    patterns = np.stack([one[fits], three[fits], two[fits]], 1).astype(np.int64)
     if not len(patterns):
         return patterns, np.zeros(0)
     wanted = histogram.astype(float)
