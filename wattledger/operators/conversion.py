@@ -20,8 +20,6 @@ from wattledger.functions.text import utrim
 
 # Most rows a dimension may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
-# Most versions for which the time-range lookup may run as a broadcast range join.
-RANGE_JOIN_VERSION_LIMIT = 1_000
 
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -61,7 +59,7 @@ def load_fx_rates(entries: DataFrame) -> DataFrame:
     """The rate dimension: one usable USD rate per version and currency with its validity."""
     return (
         usable_rates(entries)
-        .join(F.broadcast(rate_versions(entries)), "config_version")
+        .join(broadcast_if_small(rate_versions(entries)), "config_version")
         .select("config_version", "currency", "usd_rate", "valid_from", "valid_until")
         .orderBy("config_version", "currency")
     )
@@ -121,44 +119,23 @@ def convert_with_latest_rates(df: DataFrame, entries: DataFrame, currency: str =
     )
 
 
-def _versions_with_counts(entries: DataFrame) -> DataFrame:
-    counts = usable_rates(entries).groupBy("config_version").agg(F.count(F.lit(1)).alias("_n_rates"))
-    return rate_versions(entries).join(counts, "config_version", "left").select(
-        "config_version", "valid_from", "valid_until", F.coalesce("_n_rates", F.lit(0)).alias("_n_rates")
-    )
-
-
 def attach_version_in_force(df: DataFrame, entries: DataFrame, ts: str) -> DataFrame:
-    """Add ``config_version`` and ``_n_rates`` of the configuration in force at ``ts``.
+    """Add ``config_version``, the configuration in force at ``ts``; null before the first one.
 
-    Small configurations are broadcast and matched with a range condition. A large one is
-    matched through month buckets: each version is listed under every month it covers, so
-    each row joins on its own month and the range condition picks the one version.
+    Each version is listed under every month it covers, so a row joins on its own month and the
+    time range picks the one version. The last version has no end: later rows join on its month.
     """
-    versions = _versions_with_counts(entries)
+    versions = rate_versions(entries)
     t = F.col(ts)
+    months = F.sequence(
+        F.date_trunc("month", "valid_from"), F.date_trunc("month", F.coalesce("valid_until", "valid_from")), F.expr("interval 1 month")
+    )
+    last_start = versions.agg(F.max(F.date_trunc("month", "valid_from")).alias("_last_month"))
     in_force = (t >= F.col("valid_from")) & (F.col("valid_until").isNull() | (t < F.col("valid_until")))
-    n_versions = versions.limit(RANGE_JOIN_VERSION_LIMIT + 1).count()
-    if n_versions <= RANGE_JOIN_VERSION_LIMIT:
-        joined = df.join(F.broadcast(versions), in_force, "left")
-    else:
-        last_start = versions.agg(F.max(F.date_trunc("month", "valid_from")).alias("_last_month"))
-        buckets = versions.withColumn(
-            "_month",
-            F.explode(
-                F.sequence(
-                    F.date_trunc("month", "valid_from"),
-                    F.date_trunc("month", F.coalesce(F.col("valid_until"), F.col("valid_from"))),
-                    F.expr("interval 1 month"),
-                )
-            ),
-        )
-        keyed = df.crossJoin(F.broadcast(last_start)).withColumn(
-            "_month", F.least(F.date_trunc("month", t), F.col("_last_month"))
-        )
-        joined = keyed.join(buckets, ["_month"], "left").where(F.col("config_version").isNull() | in_force)
-        joined = joined.drop("_month", "_last_month")
-    return joined.drop("valid_from", "valid_until")
+    keyed = df.crossJoin(F.broadcast(last_start)).withColumn("_month", F.least(F.date_trunc("month", t), F.col("_last_month")))
+    listed = broadcast_if_small(versions.withColumn("_covered", F.explode(months)))
+    joined = keyed.join(listed, (F.col("_month") == F.col("_covered")) & in_force, "left")
+    return joined.drop("_month", "_covered", "_last_month", "valid_from", "valid_until")
 
 
 def convert_with_rates_in_force(
@@ -174,11 +151,11 @@ def convert_with_rates_in_force(
         (F.col("config_version") == F.col("_rv")) & (F.col(currency) == F.col("_ccy")),
         "left",
     )
-    has_table = F.col("config_version").isNotNull() & (F.col("_n_rates") > 0)
+    has_table = F.col("config_version").isNotNull()
     status = fx_status(F.col(currency), F.col(total), has_table, F.col("_rate"))
     ok = status == "OK"
     return joined.withColumn("fx_status", status).withColumn(
         "fx_rate", F.when(ok, F.col("_rate"))
     ).withColumn("fx_usd_total", F.when(ok, convert_amount(F.col(total), F.col("_rate")))).drop(
-        "_rv", "_ccy", "_rate", "_n_rates"
+        "_rv", "_ccy", "_rate"
     )

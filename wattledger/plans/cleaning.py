@@ -103,13 +103,19 @@ def summarise_batch_outcomes(spark: SparkSession, data_dir: str, fail_on_error:
 
 def collect_reply_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered warning codes each accepted invoice carries into the store."""
-    return clean_reply_records(spark, data_dir).select("reply_id", "warning_codes")
+    entries = read_table(spark, data_dir, "fx_rate_entries")
+    return replies.clean_records(analysed_replies(spark, data_dir), entries).select("reply_id", "warning_codes")
+
 
+def clean_reply_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The cleaned, converted invoice record of every accepted reply, appended to the invoice log.
 
-def clean_reply_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned, converted invoice record of every accepted reply."""
+    The log lies under ``store_dir``, or under a new folder in the session's checkpoint folder.
+    """
     entries = read_table(spark, data_dir, "fx_rate_entries")
-    return replies.clean_records(analysed_replies(spark, data_dir), entries)
+    cleaned = materialize(replies.clean_records(analysed_replies(spark, data_dir), entries), "cleaned-replies")
+    store.write_batch(to_log_records(cleaned), f"{store_dir or work_path(spark, 'reply-log')}/log", store.new_write_id())
+    return cleaned
 
 
 def unnest_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ def to_log_records(cleaned: DataFrame) -> DataFrame:
 
 
 def process_batch(
-    batch: DataFrame, fx_entries: DataFrame, store_dir: str, batch_id: int, fail_on_error: bool = False
+    batch: DataFrame, fx_entries: DataFrame, store_dir: str, write_id: int, fail_on_error: bool = False
 ) -> ProcessResult:
     """Clean one batch of replies into ``store_dir``: quarantine, log, current table, outcomes.
 
@@ -154,34 +160,37 @@ def process_batch(
     parsed = materialize(replies.parse_replies(batch), "parsed-replies")
     analysed = materialize(replies.classify(parsed), "analysed-replies")
     outcome_rows = replies.outcomes(analysed)
-    store.write_batch(outcome_rows, f"{store_dir}/outcomes", batch_id)
+    store.write_batch(outcome_rows, f"{store_dir}/outcomes", write_id)
     rejected = analysed.where(F.col("status") == "rejected").select(
         "reply_id", "batch_id", "source_file", "reason", "unwrap_error", "outcome", "missing_fields", "candidate"
     )
-    store.write_batch(rejected, f"{store_dir}/quarantine", batch_id)
+    store.write_batch(rejected, f"{store_dir}/quarantine", write_id)
     cleaned = replies.clean_records(analysed, fx_entries)
     log_rows = to_log_records(cleaned)
-    store.write_batch(log_rows, f"{store_dir}/log", batch_id)
-    store.upsert_current(store_dir, batch.sparkSession.read.parquet(f"{store_dir}/log/batch_id={batch_id}"), batch_id)
+    store.write_batch(log_rows, f"{store_dir}/log", write_id)
+    store.upsert_current(store_dir, batch.sparkSession.read.parquet(f"{store_dir}/log/write_id={write_id}"))
     summary = replies.summarise_batches(analysed)
-    store.write_batch(summary, f"{store_dir}/batch_summary", batch_id)
+    store.write_batch(summary, f"{store_dir}/batch_summary", write_id)
     if fail_on_error and summary.where("failed").limit(1).count():
-        raise RuntimeError(f"batch {batch_id}: rejected replies were quarantined under {store_dir}/quarantine")
+        raise RuntimeError(f"write {write_id}: rejected replies were quarantined under {store_dir}/quarantine")
     spark = batch.sparkSession
     return ProcessResult(
-        outcomes=spark.read.parquet(f"{store_dir}/outcomes/batch_id={batch_id}"),
-        summary=spark.read.parquet(f"{store_dir}/batch_summary/batch_id={batch_id}"),
+        outcomes=spark.read.parquet(f"{store_dir}/outcomes/write_id={write_id}"),
+        summary=spark.read.parquet(f"{store_dir}/batch_summary/write_id={write_id}"),
         store=store_dir,
     )
 
 
-def process_extraction_replies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def process_extraction_replies(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, fail_on_error: bool = False
+) -> DataFrame:
     """Whole cleaning job over all replies: status, reason and storage key of every reply.
 
     Writes the quarantine, the invoice log and the current table under ``store_dir`` (a new
-    folder under the session's checkpoint folder when not given).
+    folder under the session's checkpoint folder when not given). Each run adds to what earlier
+    runs wrote there. With ``fail_on_error`` it raises after all rows when any was rejected.
     """
     store_dir = store_dir or work_path(spark, "reply-store")
     batch = read_table(spark, data_dir, "extraction_replies")
     entries = read_table(spark, data_dir, "fx_rate_entries")
-    return process_batch(batch, entries, store_dir, 0).outcomes.select("reply_id", "status", "reason", "record_key")
+    return process_batch(batch, entries, store_dir, store.new_write_id(), fail_on_error).outcomes.select("reply_id", "status", "reason", "record_key")

@@ -12,6 +12,7 @@ from wattledger.operators import extraction, inference
 from wattledger.plans.cleaning import process_batch
 from wattledger.session import materialize, spread_rows, work_path
 from wattledger.sources import documents
+from wattledger.sources.store import new_write_id
 from wattledger.sources.tables import read_table
 
 
@@ -71,7 +72,7 @@ def batch_extract_fields(
     """Run the extraction model once per supported landed document, with timing and per-row errors."""
     files = read_table(spark, data_dir, "invoice_files")
     settings = load_config().extraction
-    requests = documents.build_extraction_requests(files, settings).join(files.select("path", "content"), "path")
+    requests = documents.build_extraction_requests(files, settings, "content", "modification_time")
     return inference.batch_extract(requests, extractor_factory, parallelism)
 
 
@@ -94,9 +95,9 @@ def ingest_documents(
     """
     spark = files.sparkSession
     settings = load_config().extraction
-    requests = documents.build_extraction_requests(files, settings).join(files.select("path", "content"), "path")
+    requests = documents.build_extraction_requests(files, settings, "content", "modification_time")
     extracted = materialize(inference.batch_extract(requests, extractor_factory, parallelism), "extracted")
-    keyed = extracted.withColumn("doc_id", F.xxhash64("path"))
+    keyed = extracted.withColumn("doc_id", F.xxhash64("path", "modification_time"))
     if extractor_factory is inference.PdfTextLayerExtractor:
         texts = keyed.where(F.col("reply_text").isNotNull()).select("doc_id", F.col("path").alias("source_file"), F.col("reply_text").alias("text"))
         fields = extraction.extract_energy_fields(texts)
@@ -133,5 +134,5 @@ def ingest_invoice_documents(spark: SparkSession, data_dir: str, store_dir: str
     files = read_table(spark, data_dir, "invoice_files")
     return ingest_documents(
         files, read_table(spark, data_dir, "fx_rate_entries"), read_table(spark, data_dir, "place_aliases"),
-        store_dir, 0,
+        store_dir, new_write_id(),
     )

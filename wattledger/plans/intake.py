@@ -79,14 +79,14 @@ def merge_replies_into_store(spark: SparkSession, data_dir: str, store_dir: str
     accepted = analysed.where(F.col("status") == "accepted")
     newest = current.latest_per_key(accepted, time_col="replied_at", id_col="reply_id")
 
-    # Effects: the store's current table starts as the log's current view; the accepted
-    # replies are appended to its log and merged into the buckets they touch.
-    stored.write.mode("overwrite").parquet(f"{store_dir}/seed")
-    store.upsert_current(store_dir, spark.read.parquet(f"{store_dir}/seed"), batch_id=0)
+    # A new store starts with the current view of the log; after that, only affected buckets are rewritten.
+    if not store.read_manifest(spark, store_dir)["version"]:
+        store.upsert_current(store_dir, stored)
     entries = read_table(spark, data_dir, "fx_rate_entries")
     cleaned = to_log_records(replies.clean_records(analysed, entries))
-    store.write_batch(cleaned, f"{store_dir}/log", 1)
-    store.upsert_current(store_dir, spark.read.parquet(f"{store_dir}/log/batch_id=1"), batch_id=1)
+    write_id = store.new_write_id()
+    store.write_batch(cleaned, f"{store_dir}/log", write_id)
+    store.upsert_current(store_dir, spark.read.parquet(f"{store_dir}/log/write_id={write_id}"))
 
     s = stored.select("record_key", "version_id", F.col("processed_at").alias("_s_at"))
     r = newest.select("record_key", "reply_id", F.col("replied_at").alias("_r_at"))

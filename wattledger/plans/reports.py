@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import checks, conversion, current, reports
+from wattledger.session import work_path
+from wattledger.sources.catalog import export_csv
 from wattledger.sources.tables import read_table
 
 
@@ -70,12 +72,9 @@ FROM cur ORDER BY invoice_date DESC NULLS LAST, record_key"""
 
 
 def summary_kpis(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """Headline figures over converted invoices; optionally also saved as CSV with a header."""
+    """Headline figures over converted invoices; also saved as CSV with a header (in a new work folder by default)."""
     result = reports.summary_kpis(current_invoices(spark, data_dir))
-    if csv_path:
-        from wattledger.sources.catalog import export_csv
-
-        export_csv(result, csv_path)
+    export_csv(result, csv_path or work_path(spark, "csv", "summary_kpis"))
     return result
 
 
@@ -89,12 +88,9 @@ FROM cur WHERE total_amount_usd IS NOT NULL"""
 
 
 def spend_by_vendor(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
-    """USD spend, count, energy and average PUE per vendor; optionally saved as CSV."""
+    """USD spend, count, energy and average PUE per vendor; also saved as CSV with a header."""
     result = reports.spend_by_vendor(current_invoices(spark, data_dir))
-    if csv_path:
-        from wattledger.sources.catalog import export_csv
-
-        export_csv(result, csv_path)
+    export_csv(result, csv_path or work_path(spark, "csv", "spend_by_vendor"))
     return result
 
 

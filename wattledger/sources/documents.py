@@ -53,8 +53,11 @@ def route_media_types(files: DataFrame) -> DataFrame:
     )
 
 
-def build_extraction_requests(files: DataFrame, settings: ExtractionSettings) -> DataFrame:
-    """One model request per supported document: block kind, format and generation parameters."""
+def build_extraction_requests(files: DataFrame, settings: ExtractionSettings, *carried: str) -> DataFrame:
+    """One model request per supported document: block kind, format and generation parameters.
+
+    ``carried`` names columns of ``files`` that go along, such as the content to send.
+    """
     ext = extension()
     supported = files.where(ext.isin(*MEDIA_TYPES))
     return supported.select(
@@ -65,4 +68,5 @@ def build_extraction_requests(files: DataFrame, settings: ExtractionSettings) ->
         F.lit(float(settings.temperature)).alias("temperature"),
         F.lit(int(settings.max_tokens)).cast("int").alias("max_tokens"),
         F.octet_length("content").cast("bigint").alias("content_bytes"),
+        *carried,
     )

@@ -47,7 +47,7 @@ def read_rates(spark: SparkSession, fx_path: str) -> DataFrame:
 
 def stream_upsert_invoices(
     spark: SparkSession, source: str, store_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Maintain the current invoice table from the invoice log arriving as files.
 
@@ -56,14 +56,14 @@ def stream_upsert_invoices(
     corrections are applied and late older versions are ignored.
     """
     stream = _source(spark, INVOICE_RECORD, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: store.upsert_current(store_dir, batch, batch_id))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: store.upsert_current(store_dir, batch))
     _run(writer, checkpoint, trigger)
     return store.read_current(spark, store_dir)
 
 
 def stream_process_replies(
     spark: SparkSession, source: str, fx_path: str, store_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Clean model replies as they land: quarantine, invoice log, current table, outcomes.
 
@@ -81,7 +81,7 @@ def stream_process_replies(
 
 def stream_refresh_dashboard(
     spark: SparkSession, source: str, store_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """After each micro-batch of stored invoices, recompute the dashboard from the current view.
 
@@ -91,19 +91,19 @@ def stream_refresh_dashboard(
     stream = _source(spark, INVOICE_RECORD, source, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert_current(store_dir, batch, batch_id)
+        store.upsert_current(store_dir, batch)
         kpis = dashboard.dashboard_kpis(store.read_current(spark, store_dir)).withColumn("batch_id", F.lit(batch_id))
         store.write_batch(kpis, f"{store_dir}/dashboard", batch_id)
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
     history = spark.read.parquet(f"{store_dir}/dashboard")
     latest = history.agg(F.max("batch_id").alias("batch_id"))
-    return history.join(latest, "batch_id").drop("batch_id")
+    return history.join(latest, "batch_id").drop("batch_id", "write_id")
 
 
 def stream_convert_current_rates(
     spark: SparkSession, source: str, fx_path: str, out_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Convert each stored version's total with the configuration in force at its processing time.
 
@@ -121,12 +121,12 @@ def stream_convert_current_rates(
         store.write_batch(out, out_dir, batch_id)
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint, trigger)
-    return spark.read.parquet(out_dir).drop("batch_id")
+    return spark.read.parquet(out_dir).drop("write_id")
 
 
 def stream_arrival_keys(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Hand each object announced under the raw prefix to processing once per distinct event.
 
@@ -142,7 +142,7 @@ def stream_arrival_keys(
 
 def stream_ingest_documents(
     spark: SparkSession, source: str, files_path: str, fx_path: str, store_dir: str, checkpoint: str,
-    places_path: str | None = None, max_files_per_trigger: int | None = 1, trigger: dict | None = None,
+    places_path: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Event-driven ingest: each document announced under the raw prefix is extracted, cleaned,
     converted and upserted as its notification arrives.
@@ -169,4 +169,4 @@ def stream_ingest_documents(
         store.write_batch(outcome, f"{store_dir}/documents", batch_id)
 
     _run(announced.writeStream.foreachBatch(per_batch), checkpoint, trigger)
-    return spark.read.parquet(f"{store_dir}/documents").drop("batch_id")
+    return spark.read.parquet(f"{store_dir}/documents").drop("write_id")
