@@ -168,11 +168,26 @@ def with_resolved_dates(df: DataFrame, date_col: str | None, period_col: str | N
     return out.drop("_date_en", "_period_en")
 
 
+def vendor_line(text: Column) -> Column:
+    """The first line that is mostly letters: scanner junk above the letterhead is skipped."""
+    letters = lambda line: F.length(F.regexp_replace(line, r"\P{L}", ""))
+    return utrim(F.get(F.filter(F.split(text, "\n"), lambda x: letters(x) * 2 > F.length(F.regexp_replace(x, r"\s", ""))), F.lit(0)))
+
+
 def tax_lines(text: Column) -> Column:
-    """Distinct printed tax lines (label, rate and amount text), in order of appearance."""
+    """Printed tax lines (label, rate and amount text), in order of appearance.
+
+    They are read up to the first total, so that a repeated page doesn't count twice while two
+    equal lines of one page do. A text without a total, or with no tax before it, gives each distinct line once.
+    """
     labels = "|".join(_escape(lbl) for lbl in TAX_LABELS)
-    pattern = rf"(?im)^[ \t]*((?:{labels})(?:[ \t]*\d+(?:[.,]\d+)?[ \t]*%)?[ \t]*:[ \t]*.*?)[ \t]*$"
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
+    totals = "|".join(_escape(lbl) for lbl in LABELS["total_amount"])
+    pattern = F.lit(rf"(?im)^[ \t]*((?:{labels})(?:[ \t]*\d+(?:[.,]\d+)?[ \t]*%)?[ \t]*:[ \t]*.*?)[ \t]*$")
+    parts = F.split(text, rf"(?im)^[ \t]*(?:{totals})[ \t]*:", 2)
+    found = F.regexp_extract_all(F.when(F.size(parts) > 1, F.get(parts, F.lit(0))), pattern, 1)
+    lines = F.when(F.size(found) > 0, found).otherwise(F.array_distinct(F.regexp_extract_all(text, pattern, 1)))
+    # The same labels introduce registration numbers such as DE123456789.
+    return F.filter(lines, lambda line: ~line.rlike(r":\s*[A-Z]{2}[0-9A-Z]*[0-9]{5}"))
 
 
 def default_tax(lines: Column, net: Column, total: Column) -> Column:
@@ -284,7 +299,7 @@ def extract_energy_fields(texts: DataFrame) -> DataFrame:
     t = F.col("text")
     staged = texts.select(
         "doc_id", "source_file", "text",
-        utrim(F.substring_index(t, "\n", 1)).alias("vendor"),
+        vendor_line(t).alias("vendor"),
         labelled_value(t, "invoice_number").alias("invoice_number"),
         labelled_value(t, "invoice_date").alias("_date_text"),
         labelled_value(t, "period").alias("_period_text"),
@@ -367,7 +382,7 @@ def general_fields(texts: DataFrame) -> DataFrame:
     staged = texts.select(
         "doc_id", "text",
         F.coalesce(labelled_id, F.nullif(fallback_id, F.lit(""))).alias("invoice_id"),
-        utrim(F.substring_index(t, "\n", 1)).alias("vendor_name"),
+        vendor_line(t).alias("vendor_name"),
         labelled_value(t, "invoice_date").alias("_d"),
         labelled_value(t, "due_date").alias("_due"),
         labelled_value(t, "payment_terms").alias("payment_terms"),
