@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.saving import SavedTables
 from wattledger.llm.text_arrays import find_words, span_hashes, text_blocks
 
 # Bytes that decide on a cut: two words or three.
@@ -103,8 +102,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text. Nothing else changes, white space included; a null text stays null. Rows with a null
     ``doc_id`` are left as they are, and rows with equal ids count as one document.
     """
-    saved = SavedTables(docs.sparkSession, "passages")
-    chunks = saved.save(cut_chunks(docs.where("doc_id IS NOT NULL")), "chunks")
+    # Chunks are cut twice, for their digests and for their places: that costs less than keeping them.
+    chunks = cut_chunks(docs.where("doc_id IS NOT NULL"))
     # First document of each digest that occurs twice or more: one small row per digest and task is shuffled.
     places = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
     again = places.where("n > 1").select("digest", "first")
