@@ -72,7 +72,7 @@ def batch_extract_fields(
     """Run the extraction model once per supported landed document, with timing and per-row errors."""
     files = read_table(spark, data_dir, "invoice_files")
     settings = load_config().extraction
-    requests = documents.build_extraction_requests(files, settings, "content", "modification_time")
+    requests = documents.build_extraction_requests(files, settings, "content")
     return inference.batch_extract(requests, extractor_factory, parallelism)
 
 
@@ -95,9 +95,9 @@ def ingest_documents(
     """
     spark = files.sparkSession
     settings = load_config().extraction
-    requests = documents.build_extraction_requests(files, settings, "content", "modification_time")
+    requests = documents.build_extraction_requests(files, settings, "content")
     extracted = materialize(inference.batch_extract(requests, extractor_factory, parallelism), "extracted")
-    keyed = extracted.withColumn("doc_id", F.xxhash64("path", "modification_time"))
+    keyed = extracted.join(files.select("path", "modification_time"), "path").withColumn("doc_id", F.xxhash64("path", "modification_time"))
     if extractor_factory is inference.PdfTextLayerExtractor:
         texts = keyed.where(F.col("reply_text").isNotNull()).select("doc_id", F.col("path").alias("source_file"), F.col("reply_text").alias("text"))
         fields = extraction.extract_energy_fields(texts)
