@@ -41,3 +41,21 @@ def test_stream_arrival_keys_once(spark, data_dir, tmp_path):
 
     batch = decode_arrival_events(spark, data_dir).where("in_raw_prefix").select("event_id", "position", "key")
     assert rows_of(out.select("event_id", "position", "key")) == rows_of(batch)
+
+
+def test_a_file_listed_after_its_notification_is_still_ingested(spark, data_dir, tmp_path):
+    root, files = str(tmp_path), read_table(spark, data_dir, "invoice_files")
+    found = []
+    for wave, listed in enumerate([files.where("pmod(hash(path), 2) = 0"), files]):
+        listed.write.parquet(f"{root}/files{wave}")
+        _land(spark, data_dir, "arrival_events", f"{root}/landing", wave)  # the second time, every notification is known
+        out = jobs.stream_ingest_documents(
+            spark, f"{root}/landing/*", f"{root}/files{wave}", table_path(data_dir, "fx_rate_entries"), f"{root}/store",
+            f"{root}/ckpt", places_path=table_path(data_dir, "place_aliases"),
+        )
+        found.append(sorted(r.path for r in out.select("path").collect()))
+    from wattledger.plans.intake import decode_arrival_events
+
+    announced = decode_arrival_events(spark, data_dir).where("in_raw_prefix").selectExpr("concat('s3://', bucket, '/', key) AS path")
+    assert found[1] == sorted(r.path for r in files.join(announced, "path", "left_semi").select("path").collect())
+    assert len(found[0]) < len(found[1])

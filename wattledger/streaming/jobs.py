@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from wattledger.operators import conversion, dashboard
 from wattledger.plans.cleaning import process_batch
 from wattledger.schemas import ARRIVAL_EVENT, EXTRACTION_REPLY, FX_RATE_ENTRY, INVOICE_RECORD
-from wattledger.session import configure
+from wattledger.session import configure, materialize
 from wattledger.sources import store
 from wattledger.sources.events import announced_objects
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _source(spark: SparkSession, schema, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     configure(spark)
+    # Ids seen so far are kept for good; on disk they don't fill the executors' memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -148,7 +153,8 @@ def stream_ingest_documents(
     converted and upserted as its notification arrives.
 
     Notifications are deduplicated by ``event_id``; each micro-batch looks its objects up in
-    the landed-file listing at ``files_path`` and runs the whole ingest job on them. Outputs
+    the landed-file listing at ``files_path`` and runs the whole ingest job on them. An object
+    that is not listed yet is awaited: every later micro-batch looks it up again. Outputs
     go under ``store_dir``, outside the raw prefix, so they can never retrigger the job.
     """
     from wattledger.plans.extraction import ingest_documents
@@ -162,7 +168,11 @@ def stream_ingest_documents(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         files = spark.read.schema(LANDED_FILE).parquet(files_path)
-        wanted = files.join(batch.distinct(), "path", "left_semi")
+        if batch_id:
+            batch = batch.union(spark.read.schema("path string").parquet(f"{store_dir}/awaited/write_id={batch_id - 1}"))
+        paths = materialize(batch.distinct(), "announced")
+        store.write_batch(paths.join(files.select("path"), "path", "left_anti"), f"{store_dir}/awaited", batch_id)
+        wanted = files.join(paths, "path", "left_semi")
         outcome = ingest_documents(
             wanted, read_rates(spark, fx_path), spark.read.parquet(places_path), store_dir, batch_id
         )
