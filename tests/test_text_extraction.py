@@ -20,3 +20,11 @@ def test_equal_tax_lines_count_once_each_and_repeated_pages_do_not(spark):
     page = LETTERHEAD + AMOUNTS
     found = read(spark, page, page + page, page.replace("VAT 10%: 100.00\n", ""))
     assert [found[i].tax_amount for i in range(3)] == [200.0, 200.0, 0.0]
+
+
+def test_line_items_without_quantity_or_unit_price(spark):
+    text = "1  Rack space  2  250.00  500.00\n2  Remote hands  4  100.00\n3  Set-up fee  1,250.00\n"
+    rows = spark.createDataFrame([(1, text, 1850.0), (2, "no table", 5.0)], "doc_id int, text string, total_amount double")
+    found = {r.doc_id: [tuple(i) for i in r.line_items] for r in extraction.complete_line_items(rows).collect()}
+    assert found[1] == [("Rack space", 2.0, 250.0, 500.0), ("Remote hands", 4.0, 25.0, 100.0), ("Set-up fee", 1.0, 1250.0, 1250.0)]
+    assert found[2] == []

@@ -371,7 +371,11 @@ def document_tax(texts: DataFrame) -> DataFrame:
 
 LINE_ITEMS_TYPE = "array<struct<description:string,quantity:double,unit_price:double,line_total:double>>"
 
-_LINE_ITEM = r"(?m)^[ \t]*(\d+)[ \t]{2,}(.+?)[ \t]{2,}(\d+(?:[.,]\d+)?)[ \t]{2,}([0-9][0-9.,' ]*)[ \t]{2,}([0-9][0-9.,' ]*?)[ \t]*$"
+# Position, description, quantity, unit price and total of an item; quantity and unit price may be missing.
+_LINE_ITEM = (
+    r"(?m)^[ \t]*(\d+)[ \t]{2,}(.+?)(?:[ \t]{2,}(\d+(?:[.,]\d+)?))?(?:[ \t]{2,}([0-9](?:[0-9.,']| (?! ))*))?"
+    r"[ \t]{2,}([0-9](?:[0-9.,']| (?! ))*?)[ \t]*$"
+)
 
 
 def general_fields(texts: DataFrame) -> DataFrame:
