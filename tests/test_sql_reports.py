@@ -16,6 +16,7 @@ CASES = [
     (reports.invoice_overview, reports.INVOICE_OVERVIEW_SQL),
     (reports.summary_kpis, reports.SUMMARY_KPIS_SQL),
     (reports.spend_by_vendor, reports.SPEND_BY_VENDOR_SQL),
+    (reports.vendor_identity_report, reports.VENDOR_IDENTITY_REPORT_SQL),
     (reports.monthly_spend, reports.MONTHLY_SPEND_SQL),
     (reports.spend_by_currency, reports.SPEND_BY_CURRENCY_SQL),
     (reports.pue_compliance, reports.PUE_COMPLIANCE_SQL),

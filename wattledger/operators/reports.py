@@ -64,6 +64,30 @@ def spend_by_vendor(current: DataFrame) -> DataFrame:
     )
 
 
+def vendor_identity_report(current: DataFrame) -> DataFrame:
+    """Spend per issuer: vendors that differ only in case, punctuation or spaces count as one.
+
+    Rows are summed per spelling first, so the second grouping sees one row of each. An issuer
+    goes by its most frequent spelling, ties to the smallest.
+    """
+    issuer = F.regexp_replace(F.lower("vendor"), r"[^\p{L}\p{Nd}]", "")
+    spellings = current.groupBy(issuer.alias("issuer"), "vendor").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(USD).alias("usd"), exact_sum(KWH).alias("kwh")
+    )
+    return (
+        spellings.where(F.col("issuer") != "")
+        .groupBy("issuer")
+        .agg(
+            F.min(F.struct(-F.col("n"), "vendor"))["vendor"].alias("name"),
+            F.array_sort(F.collect_list("vendor")).alias("spellings"),
+            F.sum("n").alias("invoice_count"),
+            round_decimal(F.sum("usd"), 2).alias("total_spend_usd"),
+            round_decimal(F.sum("kwh"), 2).alias("total_kwh"),
+        )
+        .select(F.col("name").alias("vendor"), "spellings", "invoice_count", "total_spend_usd", "total_kwh")
+    )
+
+
 def monthly_spend(current: DataFrame) -> DataFrame:
     """Converted spend, count and energy per billing period text."""
     return (

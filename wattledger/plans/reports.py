@@ -104,6 +104,21 @@ FROM cur WHERE vendor IS NOT NULL GROUP BY vendor
 ORDER BY total_spend_usd DESC NULLS LAST, vendor"""
 
 
+def vendor_identity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per issuer, with all spellings of its name."""
+    return reports.vendor_identity_report(current_invoices(spark, data_dir))
+
+
+VENDOR_IDENTITY_REPORT_SQL = f"""WITH {CURRENT_VIEW_SQL},
+s AS (SELECT regexp_replace(lower(vendor), '[^\\p{{L}}\\p{{Nd}}]', '', 'g') AS issuer, vendor, COUNT(*) AS n,
+             SUM({_dec('total_amount_usd')}) AS u, SUM({_dec('total_volume_kwh')}) AS k
+      FROM cur WHERE vendor IS NOT NULL GROUP BY ALL)
+SELECT first(vendor ORDER BY n DESC, vendor) AS vendor, list(vendor ORDER BY vendor) AS spellings,
+       SUM(n)::BIGINT AS invoice_count, CAST(ROUND(SUM(u), 2) AS DOUBLE) AS total_spend_usd,
+       CAST(ROUND(SUM(k), 2) AS DOUBLE) AS total_kwh
+FROM s WHERE issuer <> '' GROUP BY issuer"""
+
+
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converted spend, count and energy per billing period."""
     return reports.monthly_spend(current_invoices(spark, data_dir))
