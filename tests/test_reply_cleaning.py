@@ -92,6 +92,20 @@ def test_outcomes(spark, data_dir, expected):
         assert (r.status, r.reason, r.record_key) == (e["status"], e["reason"], e.get("record_key")), r.reply_id
 
 
+def test_documents_to_retry(spark, data_dir, expected, tmp_path):
+    sent = pd.read_parquet(f"{data_dir}/extraction_replies.parquet")
+    sent["status"] = [expected[i]["status"] for i in sent.reply_id]
+    failed = sent.groupby("source_file").filter(lambda g: (g.status == "rejected").all())
+    last = failed.sort_values(["replied_at", "reply_id"]).groupby("source_file").tail(1)
+    attempts = failed.groupby("source_file").size()
+    found = cleaning.list_documents_to_retry(spark, data_dir, str(tmp_path)).collect()
+    assert {(r.source_file, r.attempts, r.last_reply_id, r.last_reason, r.last_envelope) for r in found} == {
+        (r.source_file, attempts[r.source_file], r.reply_id, expected[r.reply_id]["reason"], r.envelope) for r in last.itertuples()
+    }
+    kept = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert {(r.reply_id, r.envelope) for r in kept} == set(sent[sent.status == "rejected"][["reply_id", "envelope"]].itertuples(index=False, name=None))
+
+
 def test_batch_summary_adds_up(spark, data_dir):
     for r in cleaning.summarise_batch_outcomes(spark, data_dir).collect():
         rejected = r.rejected_unwrap + r.rejected_invalid_json + r.rejected_not_object + r.rejected_missing_fields

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattledger.functions.dates import normalise_date, normalise_period
+from wattledger.functions.payload import restore_nonfinite
 from wattledger.operators import replies
 from wattledger.schemas import EXTRACTION_REPLY
 
@@ -95,6 +96,12 @@ def test_not_a_number_stays(spark):
     assert math.isnan(replies.coerce_numbers(replies.extract_members(parsed)).first().total_amount)
 
 
+def test_nested_numbers_that_are_not_finite_are_stored_as_written(spark):
+    parsed = parsed_amounts(spark, ['1, "city": {"a": NaN}, "odd": -Infinity'])
+    row = replies.clean_text_fields(replies.extract_members(parsed)).select("city", restore_nonfinite(F.to_json("payload")).alias("all")).first()
+    assert row.city == '{"a":NaN}' and '"odd":-Infinity' in row.all
+
+
 @pytest.mark.parametrize(("table", "rule"), [(DATES, normalise_date), (PERIODS, normalise_period)])
 def test_dates_and_periods(spark, table, rule):
     rows = spark.createDataFrame([(i, x) for i, (x, _, _) in enumerate(table)], "i int, x string")

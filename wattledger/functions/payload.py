@@ -99,6 +99,12 @@ def json_number_or_null(x: Column) -> Column:
     return F.when(kind(x) == "number", number_value(x))
 
 
+def restore_nonfinite(json_text: Column) -> Column:
+    """JSON text with NaN, Infinity and -Infinity written as they were before parsing."""
+    literals = F.regexp_replace(json_text, f'"{NONFINITE_MARKER}(-?Infinity|NaN)"', "$1")
+    return F.when(json_text.contains(NONFINITE_MARKER), literals).otherwise(json_text)
+
+
 def as_text(x: Column) -> Column:
     """Any VARIANT value as text; strings unquoted, non-finite numbers as nan / inf / -inf."""
     s = F.try_variant_get(x, "$", "string")
@@ -108,7 +114,7 @@ def as_text(x: Column) -> Column:
         .when(marker == "NaN", "nan")
         .when(marker == "Infinity", "inf")
         .when(marker == "-Infinity", "-inf")
-        .otherwise(s)
+        .otherwise(restore_nonfinite(s))
     )
 
 

@@ -44,6 +44,7 @@ from wattledger.functions.payload import (
     kind,
     object_keys,
     parse_json_strict,
+    restore_nonfinite,
 )
 from wattledger.functions.text import utrim
 from wattledger.operators import checks, conversion
@@ -222,10 +223,10 @@ def clean_payloads(df: DataFrame) -> DataFrame:
     return required_check(out)
 
 
-# Columns kept when parsed replies are saved (the envelope and raw text are dropped).
+# Columns kept when parsed replies are saved.
 PARSED_COLUMNS = (
     "reply_id", "batch_id", "source_file", "prompt_version", "model_used", "replied_at", "duration_ms",
-    "unwrap_error", "method", "candidate", "outcome", "payload",
+    "unwrap_error", "method", "candidate", "outcome", "payload", "envelope",
 )
 
 
@@ -237,6 +238,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 def classify(parsed: DataFrame) -> DataFrame:
     """Steps 4-5 over parsed replies, with ``status``, ``reason`` and ``record_key``.
 
+    Rejected replies keep their raw ``envelope``; it is null for accepted ones.
+
     Filter on the result only after saving it: a filter on ``status`` would otherwise be
     rewritten into one condition holding the whole cleaning chain.
     """
@@ -249,7 +252,10 @@ def classify(parsed: DataFrame) -> DataFrame:
     out = out.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
-    return out.withColumn("record_key", F.when(F.col("status") == "accepted", record_key(F.col("invoice_number"))))
+    accepted = F.col("status") == "accepted"
+    return out.withColumn("record_key", F.when(accepted, record_key(F.col("invoice_number")))).withColumn(
+        "envelope", F.when(~accepted, F.col("envelope"))
+    )
 
 
 def analyse(replies: DataFrame) -> DataFrame:
@@ -262,6 +268,18 @@ def outcomes(analysed: DataFrame) -> DataFrame:
     return analysed.select("reply_id", "status", "reason", "record_key")
 
 
+def documents_to_retry(analysed: DataFrame) -> DataFrame:
+    """Documents without any accepted reply: how often they were tried, and their last raw reply."""
+    last = F.max_by(F.struct("reply_id", "replied_at", "reason", "envelope"), F.struct("replied_at", "reply_id"))
+    tried = analysed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == "accepted").alias("_accepted"), last.alias("_last")
+    )
+    return tried.where(F.col("_accepted") == 0).select(
+        "source_file", "attempts",
+        *[F.col(f"_last.{c}").alias(f"last_{c}") for c in ("reply_id", "replied_at", "reason", "envelope")],
+    )
+
+
 def summarise_batches(analysed: DataFrame) -> DataFrame:
     """Per batch: replies, accepted, rejections per reason, and whether the batch failed."""
     r = F.col("reason")
@@ -319,5 +337,5 @@ def clean_records(analysed: DataFrame, fx_entries: DataFrame) -> DataFrame:
         F.col("duration_ms").cast("int").alias("processing_duration_ms"),
         F.coalesce(F.col("model_used"), F.lit("unknown")).alias("model_used"),
         warning_codes(converted).alias("warning_codes"),
-        F.when(F.size(extras) > 0, F.to_json(extras)).alias("extra_fields"),
+        F.when(F.size(extras) > 0, restore_nonfinite(F.to_json(extras))).alias("extra_fields"),
     )

@@ -101,6 +101,17 @@ def summarise_batch_outcomes(spark: SparkSession, data_dir: str, fail_on_error:
     return summary
 
 
+def list_documents_to_retry(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Documents that no extraction has read successfully yet, with the last raw reply.
+
+    Every rejected reply is kept in the quarantine under ``store_dir``, or under a new folder in
+    the session's checkpoint folder.
+    """
+    analysed = analysed_replies(spark, data_dir)
+    quarantine_rejected(analysed, store_dir or work_path(spark, "reply-store"), store.new_write_id())
+    return replies.documents_to_retry(analysed)
+
+
 def collect_reply_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered warning codes each accepted invoice carries into the store."""
     entries = read_table(spark, data_dir, "fx_rate_entries")
@@ -147,6 +158,14 @@ def to_log_records(cleaned: DataFrame) -> DataFrame:
     ).select(*INVOICE_COLUMNS)
 
 
+def quarantine_rejected(analysed: DataFrame, store_dir: str, write_id: int) -> None:
+    """Keep rejected replies with their reason and the raw reply."""
+    rejected = analysed.where(F.col("status") == "rejected").select(
+        "reply_id", "batch_id", "source_file", "reason", "unwrap_error", "outcome", "missing_fields", "candidate", "envelope"
+    )
+    store.write_batch(rejected, f"{store_dir}/quarantine", write_id)
+
+
 def process_batch(
     batch: DataFrame, fx_entries: DataFrame, store_dir: str, write_id: int, fail_on_error: bool = False
 ) -> ProcessResult:
@@ -161,10 +180,7 @@ def process_batch(
     analysed = materialize(replies.classify(parsed), "analysed-replies")
     outcome_rows = replies.outcomes(analysed)
     store.write_batch(outcome_rows, f"{store_dir}/outcomes", write_id)
-    rejected = analysed.where(F.col("status") == "rejected").select(
-        "reply_id", "batch_id", "source_file", "reason", "unwrap_error", "outcome", "missing_fields", "candidate"
-    )
-    store.write_batch(rejected, f"{store_dir}/quarantine", write_id)
+    quarantine_rejected(analysed, store_dir, write_id)
     cleaned = replies.clean_records(analysed, fx_entries)
     log_rows = to_log_records(cleaned)
     store.write_batch(log_rows, f"{store_dir}/log", write_id)
