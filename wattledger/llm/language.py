@@ -119,7 +119,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 total = np.zeros((len(offsets) - 1, model.code.shape[1]), np.float64)
                 filled = np.flatnonzero(np.diff(bounds))
                 if len(filled):
-                    total[filled] = np.add.reduceat(model.weights[grams], bounds[filled], axis=0, dtype=np.float64)
+                    # One classifier at a time: all weights of all trigrams together would take 50 times the text's memory.
+                    for bit, weights in enumerate(np.ascontiguousarray(model.weights.T)):
+                        total[filled, bit] = np.add.reduceat(weights[grams], bounds[filled], dtype=np.float64)
                 margins = total / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None]
                 loss = np.logaddexp(0, -margins[:, None, :] * model.code).sum(2)
                 odds = np.exp(loss.min(1, keepdims=True) - loss) if model.languages else np.ones((len(loss), 1))
