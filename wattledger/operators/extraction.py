@@ -76,14 +76,19 @@ _NOT_LETTER_AFTER = r"(?!\p{L})"
 _WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
 _WORD_AFTER = r"(?![\p{L}\p{N}_])"
 
-# Most aliases put into one regular expression; a longer alias list is split into several.
-ALIAS_PATTERN_CHUNK = 2000
+# Words, and what stands between them.
+_RUN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
 
 
 def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-/'#" else ch for ch in text)
 
 
+def word_runs(text: Column) -> Column:
+    """``text`` cut into words and the stretches between them."""
+    return F.regexp_extract_all(text, F.lit(_RUN), 0)
+
+
 def labelled_value(text: Column, field: str) -> Column:
     """Text after '<label>:' on the first line carrying one of the field's labels (null if none)."""
     labels = "|".join(_escape(lbl) for lbl in sorted(LABELS[field], key=len, reverse=True))
@@ -115,12 +120,10 @@ def _decimal(value: Column) -> Column:
 
 def _english_dates(text: Column) -> Column:
     """Replace French, German and Dutch month names by English ones, and '31.' day marks by '31'."""
-    out = F.regexp_replace(text, r"(\d{1,2})\.\s+(?=\p{L})", "$1 ")
-    for names in MONTH_NAMES.values():
-        for i, name in enumerate(names):
-            out = F.regexp_replace(out, rf"(?iu){_WORD_BEFORE}{name}{_WORD_AFTER}", ENGLISH_MONTHS[i])
-    # Every rewrite needs a letter; numeric dates skip the month-name passes.
-    return F.when(text.rlike(r"\p{L}"), out).otherwise(text)
+    english = {name: ENGLISH_MONTHS[i] for names in MONTH_NAMES.values() for i, name in enumerate(names)}
+    months = F.create_map(*[F.lit(x) for pair in english.items() for x in pair])
+    runs = word_runs(F.regexp_replace(text, r"(\d{1,2})\.\s+(?=\p{L})", "$1 "))
+    return F.array_join(F.transform(runs, lambda run: F.coalesce(F.try_element_at(months, F.lower(run)), run)), "")
 
 
 def english_date_text(value: Column) -> Column:
@@ -215,44 +218,38 @@ def currency_from_symbols(text: Column) -> Column:
     return F.element_at(lookup, symbol)
 
 
-def first_alias(text: Column, aliases: list[str]) -> Column:
-    """``struct<pos, alias>`` of the first alias occurring in ``text`` as a whole word.
+def with_first_place(texts: DataFrame, places: DataFrame, text: str = "text", needed: Column | None = None) -> DataFrame:
+    """``texts`` with ``place``, the first place that the column ``text`` names, or null.
 
-    Case-sensitive; where aliases overlap at one position the longest wins. Aliases are
-    matched in chunks of one regular expression each, and the earliest match is kept.
+    An alias counts where it stands as whole words in the same case; of several that begin at one
+    word the longest wins. Punctuation around an alias is ignored, and an alias without a letter or
+    digit names nothing. Every stretch of as many words as some alias has is joined with the
+    aliases, so their number has no limit. Rows for which ``needed`` is false are not searched.
     """
-    ordered = sorted(set(aliases), key=lambda a: (-len(a), a))
-    hits = []
-    for start in range(0, len(ordered), ALIAS_PATTERN_CHUNK):
-        chunk = ordered[start:start + ALIAS_PATTERN_CHUNK]
-        pattern = rf"{_WORD_BEFORE}({'|'.join(_escape(a) for a in chunk)}){_WORD_AFTER}"
-        found = F.regexp_extract(text, pattern, 1)
-        # Position of the match: the text before it, measured in characters.
-        before = F.regexp_extract(text, rf"(?s)^(.*?){pattern}", 1)
-        hits.append(F.when(found != "", F.struct(F.length(before).alias("pos"), (-F.length(found)).alias("neg_len"), found.alias("alias"))))
-    best = F.array_min(F.filter(F.array(*hits), lambda h: h.isNotNull())) if len(hits) > 1 else hits[0]
-    return F.when(best.isNotNull(), F.struct(best["pos"].alias("pos"), best["alias"].alias("alias")))
-
-
-def alias_list(places: DataFrame, limit: int = 100_000) -> list[str]:
-    """The alias names of the place table, collected once for the match pattern (size checked)."""
-    n = places.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"place table has more than {limit} aliases")
-    return [r["alias"] for r in places.select("alias").collect()]
+    name = F.regexp_extract("alias", r"(?s)[\p{L}\p{N}_](?:.*[\p{L}\p{N}_])?", 0)
+    place = F.struct("city", "country", "country_code", "currency").alias("place")
+    names = places.select(name.alias("_name"), place).where("_name <> ''").groupBy("_name").agg(F.min("place").alias("place"))
+    lengths = sorted(r[0] for r in names.select(F.size(word_runs(F.col("_name")))).distinct().collect())
+    # Equal texts name the same place, so a text's digest stands for it; ids may be repeated.
+    digest = F.sha2(F.col(text), 256).alias("_digest")
+    runs = (texts if needed is None else texts.where(needed)).select(digest, word_runs(F.col(text)).alias("_runs")).where(F.size("_runs") > 0)
+    starts = F.filter(F.sequence(F.lit(1), F.size("_runs")), lambda i: F.element_at("_runs", i).rlike(r"^[\p{L}\p{N}_]"))
+    stretch = lambda i, n: F.struct(i.alias("_start"), F.array_join(F.slice("_runs", i, n), "").alias("_name"))
+    stretches = F.flatten(F.transform(starts, lambda i: F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: stretch(i, n))))
+    found = runs.select("_digest", F.inline(stretches)).join(broadcast_if_small(names), "_name")
+    first = found.groupBy("_digest").agg(F.min(F.struct("_start", -F.length("_name"), "place")).alias("_first"))
+    return texts.withColumn("_digest", digest).join(first.select("_digest", "_first.place"), "_digest", "left").drop("_digest")
 
 
 def infer_currency(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Billing currency from printed symbols, else from the first country named in the text."""
-    aliases = alias_list(places)
     staged = texts.select("doc_id", "text", currency_from_symbols(F.col("text")).alias("_sym"))
-    staged = staged.withColumn("_hit", F.when(F.col("_sym").isNull(), first_alias(F.col("text"), aliases)))
-    by_alias = broadcast_if_small(places.select(F.col("alias").alias("_alias"), F.col("currency").alias("_ccy")))
-    joined = staged.join(by_alias, F.col("_hit.alias") == F.col("_alias"), "left")
-    return joined.select(
+    found = with_first_place(staged, places, needed=F.col("_sym").isNull())
+    named = F.when(F.col("_sym").isNull(), F.col("place.currency"))
+    return found.select(
         "doc_id",
-        F.coalesce("_sym", "_ccy").alias("currency"),
-        F.when(F.col("_sym").isNotNull(), "symbol").when(F.col("_ccy").isNotNull(), "country").alias("source"),
+        F.coalesce("_sym", named).alias("currency"),
+        F.when(F.col("_sym").isNotNull(), "symbol").when(named.isNotNull(), "country").alias("source"),
     )
 
 
@@ -263,7 +260,6 @@ def infer_location(texts: DataFrame, places: DataFrame) -> DataFrame:
     name gives city, country and code; without one, the two-letter prefix of the VAT
     number gives the country.
     """
-    aliases = alias_list(places)
     vat_labels = "|".join(_escape(lbl) for lbl in LABELS["vat_number"])
     header = F.regexp_extract(F.col("text"), rf"(?s)^(.*?)(?:^|\n)[ \t]*(?:{vat_labels})", 1)
     header = F.when(header != "", header).otherwise(F.substring_index(F.col("text"), "\n", 5))
@@ -272,24 +268,19 @@ def infer_location(texts: DataFrame, places: DataFrame) -> DataFrame:
         header.alias("_header"),
         F.upper(F.regexp_extract(labelled_value(F.col("text"), "vat_number"), r"^\s*([A-Za-z]{2})", 1)).alias("_vat"),
     )
-    staged = staged.withColumn("_hit", first_alias(F.col("_header"), aliases))
-    p = places.select(
-        F.col("alias").alias("_alias"), F.col("city").alias("_city"), F.col("country").alias("_country"),
-        F.col("country_code").alias("_code"),
-    )
-    by_alias = staged.join(broadcast_if_small(p), F.col("_hit.alias") == F.col("_alias"), "left")
+    located = with_first_place(staged, places, "_header")
     countries = (
         places.where(F.col("city").isNull())
         .groupBy(F.col("country_code").alias("_vcode"))
         .agg(F.min("country").alias("_vcountry"))
     )
-    out = by_alias.join(broadcast_if_small(countries), F.col("_vat") == F.col("_vcode"), "left")
-    found = F.col("_alias").isNotNull()
+    out = located.join(broadcast_if_small(countries), F.col("_vat") == F.col("_vcode"), "left")
+    found = F.col("place").isNotNull()
     return out.select(
         "doc_id",
-        F.when(found, F.col("_city")).alias("city"),
-        F.when(found, F.col("_country")).otherwise(F.col("_vcountry")).alias("country"),
-        F.when(found, F.col("_code")).otherwise(F.when(F.col("_vcountry").isNotNull(), F.col("_vat"))).alias("country_code"),
+        F.when(found, F.col("place.city")).alias("city"),
+        F.when(found, F.col("place.country")).otherwise(F.col("_vcountry")).alias("country"),
+        F.when(found, F.col("place.country_code")).otherwise(F.when(F.col("_vcountry").isNotNull(), F.col("_vat"))).alias("country_code"),
         F.when(found, "address").when(F.col("_vcountry").isNotNull(), "vat_number").alias("source"),
     )
 
