@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 from wattledger.functions.dates import normalise_date, normalise_period
 from wattledger.functions.payload import restore_nonfinite
 from wattledger.operators import replies
+from wattledger.operators.conversion import convert_with_latest_rates
 from wattledger.schemas import EXTRACTION_REPLY
 
 # A member of a reply as JSON, its value, and its warning code.
@@ -102,7 +103,18 @@ def test_nested_numbers_that_are_not_finite_are_stored_as_written(spark):
     assert row.city == '{"a":NaN}' and '"odd":-Infinity' in row.all
 
 
-@pytest.mark.parametrize(("table", "rule"), [(DATES, normalise_date), (PERIODS, normalise_period)])
+def test_conversion_with_the_latest_rates(spark):
+    entries = [(1, "2024-01-01", "GBP", "0.8"), (2, "2024-02-01", "EUR", " 0.5 "), (2, "2024-02-01", "XXX", "0"), (2, "2024-02-01", "_note", "1")]
+    entries = spark.createDataFrame(entries, "config_version int, day string, rate_key string, rate_value string").withColumn("published_at", F.to_timestamp("day"))
+    rows = [("EUR", 10.0), (None, 10.0), ("EUR", None), ("GBP", 10.0), ("XXX", 10.0), ("_note", 10.0)]
+    found = convert_with_latest_rates(spark.createDataFrame(rows, "currency string, total_amount double"), entries).collect()
+    assert {(r.currency, r.total_amount, r.fx_status, r.total_amount_usd) for r in found} == {
+        ("EUR", 10.0, "OK", 20.0), (None, 10.0, "FX_NO_CURRENCY", None), ("EUR", None, "FX_NO_CURRENCY", None),
+        ("GBP", 10.0, "FX_UNKNOWN", None), ("XXX", 10.0, "FX_BAD_RATE", None), ("_note", 10.0, "FX_UNKNOWN", None),
+    }
+
+
+@pytest.mark.parametrize(("table", "rule"),[(DATES, normalise_date), (PERIODS, normalise_period)])
 def test_dates_and_periods(spark, table, rule):
     rows = spark.createDataFrame([(i, x) for i, (x, _, _) in enumerate(table)], "i int, x string")
     found = {r.i: r.r for r in rows.select("i", rule(F.col("x")).alias("r")).collect()}
