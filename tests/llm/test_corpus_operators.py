@@ -139,6 +139,19 @@ def test_passages_are_cut_from_all_but_the_first_document(documents):
         assert set(WORD.findall(found[i].text)) >= set(rows[i].split()) - set(passage.split())
 
 
+def test_chunks_of_several_documents_are_no_passage(documents):
+    words = prose("scattered", 120).split()
+    pieces = [f"{prose(i, 20)} {' '.join(words[i : i + 11])} {prose(-i - 1, 20)}" for i in range(110)]
+    found = by_id(passages.remove_repeated_passages(documents([*pieces, " ".join(words)])))
+    assert found[110].text == " ".join(words) and not found[110].removed
+
+
+def test_copied_texts_go_whole(documents):
+    rows = [prose(i, 12 + i) for i in range(40)]
+    found = by_id(passages.remove_repeated_passages(documents(rows * 2)))
+    assert all(found[i].text == rows[i] and found[40 + i].text == "" for i in range(40))
+
+
 def test_widespread_lines_go(documents):
     line = "Brought to you by everybody."
     rows = [(f"{prose(i, 30)}\n{line}\n{prose(-i - 1, 30)}", "en", f"s{i}") for i in range(12)]

@@ -1,9 +1,10 @@
-"""Repeated passages: content-defined chunks that stand in more than one document.
+"""Repeated passages: runs of content-defined chunks that stand in more than one document.
 
 A gear hash rolls over the text, and where it meets a condition at the start of a word, a chunk
 ends. Cuts depend on the bytes just before them alone, so text inserted earlier shifts nothing.
-Chunks with equal digests are copies. A run of copied chunks long enough to be a passage is
-removed everywhere but in its first document.
+Neighbouring chunks that together are long enough to be a passage get one digest, as short
+chunks alone stand in many texts by chance. Runs with equal digests are copies, removed
+everywhere but in their first document.
 """
 
 from __future__ import annotations
@@ -50,8 +51,21 @@ def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, np.searchsorted(bounds, first, side="right") - 1, starts[first], ends[last] if len(first) else first, last - first + 1
 
 
-def cut_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, chunk, start, length, words, digest`` of all chunks; places count bytes of the UTF-8 text."""
+def _runs(first: np.ndarray, text: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of each shortest run of at least ``MIN_COPIED_WORDS`` words from or up to a chunk.
+
+    Runs that begin at each chunk alone would miss the last chunks of a passage.
+    """
+    number, after = np.arange(len(first)), first + words
+    last = np.searchsorted(after, first + MIN_COPIED_WORDS)
+    begin = np.searchsorted(first, after - MIN_COPIED_WORDS, side="right") - 1
+    onward = (last < len(first)) & (text[np.minimum(last, len(first) - 1)] == text)
+    back = (begin >= 0) & (text[begin] == text) & (last[begin] != number)
+    return np.concatenate((number[onward], begin[back])), np.concatenate((last[onward], number[back]))
+
+
+def cut_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, length, digest`` of all runs of chunks; places count bytes of the UTF-8 text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,37 +73,38 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
                 first, text, start, end, words = _chunks(data, offsets)
                 if not len(first):
                     continue
-                number = np.arange(len(first)) - np.searchsorted(text, text)
+                one, last = _runs(first, text, words)
+                text, start, end = text[one], start[one], end[last]
                 columns = [
-                    batch.column(0).take(pa.array(text + row)), pa.array(number.astype(np.int32)), pa.array((start - offsets[text]).astype(np.int32)),
-                    pa.array((end - start).astype(np.int32)), pa.array(words.astype(np.int32)), pa.array(span_hashes(data, start, end).view(np.int64)),
+                    batch.column(0).take(pa.array(text + row)), pa.array((start - offsets[text]).astype(np.int32)),
+                    pa.array((end - start).astype(np.int32)), pa.array(span_hashes(data, start, end).view(np.int64)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "chunk", "start", "length", "words", "digest"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, chunk int, start int, length int, words int, digest bigint")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start int, length int, digest bigint")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the copied runs of at least ``MIN_COPIED_WORDS`` words out of each text."""
+    """Cut the copied runs out of each text; those that overlap or have only white space between them are one."""
     for batch in batches:
         texts, spans = [], []
         for text, copied in zip(batch.column("text").to_pylist(), batch.column("copied").to_pylist(), strict=True):
-            runs: list[list[int]] = []
-            for x in copied or []:
-                if runs and runs[-1][0] + 1 == x["chunk"]:
-                    runs[-1][0], runs[-1][2], runs[-1][3] = x["chunk"], x["start"] + x["length"], runs[-1][3] + x["words"]
-                else:
-                    runs.append([x["chunk"], x["start"], x["start"] + x["length"], x["words"]])
-            long = [(i, j) for _, i, j, words in runs if words >= MIN_COPIED_WORDS]
-            if long:
+            found: list[list[int]] = []
+            if copied:
                 whole, at, parts = text.encode(), 0, []
-                for i, j in long:
+                for x in copied:
+                    i, j = x["start"], x["start"] + x["length"]
+                    if found and (i <= found[-1][1] or whole[found[-1][1] : i].isspace()):
+                        found[-1][1] = max(found[-1][1], j)
+                    else:
+                        found.append([i, j])
+                for i, j in found:
                     parts.append(whole[at:i])
                     at = j
                 text = b"".join([*parts, whole[at:]]).decode()
             texts.append(text)
-            spans.append([{"start": i, "length": j - i} for i, j in long])
+            spans.append([{"start": i, "length": j - i} for i, j in found])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(spans, kind)], ["doc_id", "text", "removed"])
 
@@ -102,14 +117,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text. Nothing else changes, white space included; a null text stays null. Rows with a null
     ``doc_id`` are left as they are, and rows with equal ids count as one document.
     """
-    # Chunks are cut twice, for their digests and for their places: that costs less than keeping them.
-    chunks = cut_chunks(docs.where("doc_id IS NOT NULL"))
-    # First document of each digest that occurs twice or more: one small row per digest and task is shuffled.
-    places = chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    again = places.where("n > 1").select("digest", "first")
-    copies = chunks.join(again, "digest").where(F.col("doc_id") > F.col("first"))
-    found = F.array_sort(F.collect_set(F.struct("chunk", "start", "length", "words"))).alias("copied")
-    copied = copies.groupBy(F.col("doc_id").alias("_id")).agg(found, F.sum("words").alias("_words")).where(F.col("_words") >= MIN_COPIED_WORDS)
+    # Runs are cut twice, for their digests and for their places: that costs less than keeping them.
+    runs = cut_runs(docs.where("doc_id IS NOT NULL"))
+    # First document of each digest that two or more hold: one small row per digest and task is shuffled.
+    places = runs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    again = places.where("first < last").select("digest", "first")
+    copies = runs.join(again, "digest").where(F.col("doc_id") > F.col("first"))
+    found = F.array_sort(F.collect_set(F.struct("start", "length"))).alias("copied")
+    copied = copies.groupBy(F.col("doc_id").alias("_id")).agg(found)
     kind = docs.schema["doc_id"].dataType.simpleString()
     marked = docs.select("doc_id", "text").join(copied, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "copied")
     return marked.mapInArrow(_without, f"doc_id {kind}, text string, removed array<struct<start: int, length: int>>")
