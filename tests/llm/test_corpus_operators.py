@@ -161,6 +161,20 @@ def test_widespread_lines_go(documents):
     assert all(found[i].text == rows[i][0] for i in range(12, len(rows)))
 
 
+def test_short_pages_lose_header_and_footer_and_copies_stay(documents):
+    header, footer = "Welcome to the pages of our large family.", "All rights reserved."
+    article = "\n".join(prose(f"article {i}", 12) for i in range(4))
+    rows = [(f"{header}\nPage {i}.\n{footer}", "en", f"s{i}") for i in range(12)]
+    rows += [(f"{header}\n{prose(i, 60)}\n{footer}", "en", f"s{i}") for i in range(12)]
+    rows += [(f"{header}\n{article}\nCopy {i}.\n{footer}", "en", f"s{i}") for i in range(12)] + [(article, "en", f"s{i}") for i in range(12)]
+    found = by_id(site_lines.remove_widespread_lines(documents(rows)))
+    assert [found[i].text for i in range(12)] == [f"Page {i}." for i in range(12)]
+    assert [found[i].text for i in range(12, 24)] == [prose(i, 60) for i in range(12)]
+    assert [found[i].text for i in range(24, 48)] == [f"{article}\nCopy {i}." for i in range(12)] + [article] * 12
+    short = by_id(site_lines.remove_widespread_lines(documents(rows[:12])))
+    assert [short[i].text for i in range(12)] == [f"Page {i}." for i in range(12)]
+
+
 def test_likeness_estimates_weighted_jaccard(documents):
     one = prose(1, 900)
     other = " ".join(one.split()[:600]) + " " + prose(2, 300)

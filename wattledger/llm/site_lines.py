@@ -4,8 +4,10 @@ Every line gets a HyperLogLog sketch of the sites it stands on, merged by aggreg
 line on millions of pages costs one small row per task. Lines whose estimate lies near the
 threshold are counted exactly. Lines on enough sites are then removed.
 
-A document that is mostly made of such lines is a copy of another document rather than a page
-with a header and a footer. It is left whole, for the stage that removes near duplicates.
+Where such lines make up most of a text, it is either a short page with a header and a footer or
+a copy of another document. Lines of headers and footers also stand in texts that are mostly their
+own, or alone between other lines. Lines of copies stand next to each other and in copies only;
+they are left, for the stage that removes near duplicates.
 """
 
 from __future__ import annotations
@@ -16,29 +18,25 @@ from pyspark.sql import functions as F
 from wattledger.llm.saving import SavedTables
 
 MIN_SITES = 10
-# Shorter lines ("The end.") are on many sites by chance.
-MIN_WORDS = 4
-MOST_REMOVED = 0.5
+# A text with a larger share of widespread lines may be a copy.
+MOST_SHARED = 0.5
 LG_K = 10
 # Three standard errors of a sketch with 2**10 registers.
 NEAR = 3 * 1.04 / 2 ** (LG_K / 2)
 
-_SPACE = r"[\x20\x09-\x0D]+"
-
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(line)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that is long enough to count: ``site, line`` (a hash)."""
-    line = F.explode(F.split("text", "\n")).alias("line")
-    return docs.select("site", line).where(_long_enough(F.col("line"))).select("site", _line_hash(F.col("line")).alias("line"))
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _long_enough(line: Column) -> Column:
-    """At least ``MIN_WORDS`` words."""
-    return line.rlike(rf"^[\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:{_SPACE}[^\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}")
+def _lines(docs: DataFrame) -> DataFrame:
+    """One row per line that has a word: ``site, line`` (a hash)."""
+    line = F.explode(F.split("text", "\n")).alias("line")
+    return docs.select("site", line).where(_has_word(F.col("line"))).select("site", _line_hash(F.col("line")).alias("line"))
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -57,24 +55,47 @@ def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return saved.save(candidates.where(sure).unionByName(exact), "found")
 
 
+def _lines_to_remove(docs: DataFrame, spread: DataFrame, min_texts: int) -> DataFrame:
+    """``_a, _b, _lines``: the widespread lines (hashes) that each text loses, a text named by ``_a`` and ``_b``."""
+    saved = SavedTables(docs.sparkSession, "lines-to-remove")
+    lines = docs.select("_a", "_b", F.length("text").alias("size"), F.posexplode(F.filter(F.split("text", "\n"), _has_word)).alias("place", "line"))
+    lines = lines.select("_a", "_b", "size", "place", _line_hash(F.col("line")).alias("line"), (F.length("line") + 1).alias("length"))
+    found = F.collect_set(F.struct("place", "line", "length")).alias("found")
+    texts = lines.join(spread.select("line"), "line").groupBy("_a", "_b").agg(F.max("size").alias("size"), found)
+    shared = F.aggregate("found", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x["length"])
+    texts = saved.save(texts.select("_a", "_b", "found", (shared > F.col("size") * MOST_SHARED).alias("mostly")), "texts")
+    own = texts.where("NOT mostly").select("_a", "_b", F.array_distinct("found.line").alias("_lines"))
+    framing = own.select(F.explode("_lines").alias("line")).groupBy("line").count().where(F.col("count") >= min_texts)
+    framing = framing.select(F.col("line").alias("_framing"))
+    # In texts that may be copies, two neighbouring lines that frame no other texts stay.
+    rows = texts.where("mostly").select("_a", "_b", F.explode("found").alias("x")).select("_a", "_b", "x.place", "x.line")
+    rows = rows.join(framing, F.col("line") == F.col("_framing"), "left")
+    rows = rows.groupBy("_a", "_b").agg(
+        F.collect_list(F.struct("place", "line")).alias("all"),
+        F.array_sort(F.collect_list(F.when(F.col("_framing").isNull(), F.struct("place", "line")))).alias("rest"),
+    )
+    beside = lambda x, i, step: F.coalesce(F.when(i + step >= 0, F.get("rest", i + step)["place"]) == x["place"] + step, F.lit(False))
+    copied = F.filter("rest", lambda x, i: beside(x, i, -1) | beside(x, i, 1))
+    mostly = rows.select("_a", "_b", "all", copied.alias("copied")).select("_a", "_b", F.array_except("all.line", "copied.line").alias("_lines"))
+    return own.unionByName(mostly)
+
+
 def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` sites or more, and ``n_removed``, how many lines went.
 
     ``text`` is the only other column that changes, and ``n_chars``, if there is one, follows it.
-    No row goes. A document that would lose more than half of its characters stays whole, as
-    does one whose text is null or empty. Lines of fewer than four words stay. The count of
-    sites takes repeated rows as one site, and rows with a null site as none.
+    No row goes. A text that is mostly made of such lines keeps those that are copied together: two
+    or more in a row that stand in fewer than ``min_sites`` texts of another kind. A text that would
+    be left without a word stays whole, as does a null or empty one. The count of sites takes
+    repeated rows as one site, and rows with a null site as none.
     """
     spread = widespread_lines(docs.select(F.col(site).cast("string").alias("site"), "text"), min_sites)
     # A text is named by its hashes: equal texts lose the same lines, and ids may be null or repeated.
     name = [F.xxhash64("text").alias("_a"), F.xxhash64(F.lit(1), F.col("text")).alias("_b")]
-    lines = docs.select("text").select(*name, F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(_long_enough(F.col("line"))).select("_a", "_b", _line_hash(F.col("line")).alias("line"))
-    hit = lines.join(spread.select("line"), "line").groupBy("_a", "_b").agg(F.collect_set("line").alias("_lines"))
+    hit = _lines_to_remove(docs.select("text", *name), spread, min_sites)
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", _line_hash(x)))
-    rest = F.array_join(kept, "\n")
-    marked = docs.select("*", *name).join(hit, ["_a", "_b"], "left").withColumn("_rest", F.when(F.col("_lines").isNotNull(), rest))
-    enough = F.coalesce(F.length("_rest") >= F.length("text") * (1 - MOST_REMOVED), F.lit(False))
+    marked = docs.select("*", *name).join(hit, ["_a", "_b"], "left").withColumn("_rest", F.when(F.size("_lines") > 0, F.array_join(kept, "\n")))
+    enough = F.coalesce(_has_word(F.col("_rest")), F.lit(False))
     count = lambda text: F.length(text) - F.length(F.replace(F.col(text), F.lit("\n")))
     cleaned = marked.withColumn("n_removed", F.when(enough, count("text") - count("_rest")).otherwise(0)).withColumn(
         "text", F.when(enough, F.col("_rest")).otherwise(F.col("text"))
