@@ -19,8 +19,9 @@ from wattledger.llm.packing import RANKS_FILE, cut_documents, pack_pieces
 from wattledger.llm.saving import SavedTables
 from wattledger.llm.site_lines import remove_widespread_lines
 
-# Words added by repeating documents, as a share of all words; each is repeated once at most.
-REPEATED_SHARE = 0.5
+# Words of the mix as a share of all words, and copies of a document at most.
+MIX_SHARE = 1.5
+MOST_COPIES = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +49,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and some a second time, so that sources gain words by their weights."""
+    """Documents twice, once or not at all, so that the words of each source reach its target weight."""
     sizes = docs.select("doc_id", "source", word_count().alias("size"))
-    repeats = mix_sources(sizes, share=REPEATED_SHARE, most=1)
-    return repeat_documents(docs, repeats.select("doc_id", (F.col("copies") + 1).alias("copies")))
+    return repeat_documents(docs, mix_sources(sizes, share=MIX_SHARE, most=MOST_COPIES).select("doc_id", "copies"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

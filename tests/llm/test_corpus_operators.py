@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wattledger.llm import fingerprints, language, labelled_pages, line_quality, main_text, mixing, near_duplicates, packing, passages, quotations, site_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -129,6 +130,16 @@ def test_mix_comes_near_its_targets(documents):
     assert all(taken[s] == pytest.approx(t, rel=0.02) for s, t in targets.items())
 
 
+def test_mixed_sources_reach_their_weights(spark, documents):
+    docs = documents([(prose(i, 20 + i % 30), None, f"s{i % 3}") for i in range(600)])
+    words = lambda df: {r[0]: r[1] for r in df.groupBy("source").agg(F.sum(mixing.word_count())).collect()}
+    before, after = words(docs), words(corpus_pipeline.mix_source_weights(spark, docs, ""))
+    # Of 1.5 times all words, the weights 3, 1, 2 give the first source more than two copies; the others share the rest.
+    total = sum(before.values())
+    rest = 1.5 * total - 2 * before["s0"]
+    assert [after[s] for s in ("s0", "s1", "s2")] == pytest.approx([2 * before["s0"], rest / 3, rest * 2 / 3], rel=0.02)
+
+
 def test_passages_are_cut_from_all_but_the_first_document(documents):
     passage = prose("passage", 80)
     rows = [f"{prose(i, 50 + i)} {passage} {prose(-i - 1, 60)}" for i in range(6)] + [prose(99, 100)]
