@@ -19,6 +19,10 @@ from wattledger.llm.packing import RANKS_FILE, cut_documents, pack_pieces
 from wattledger.llm.saving import SavedTables
 from wattledger.llm.site_lines import remove_widespread_lines
 
+# Documents at least this similar are near duplicates. At exactly that similarity, fewer equal
+# coordinates of 32 than ``SIGNATURE_MATCHES`` have a probability of 3 in 100,000.
+SIMILARITY_PERCENT = 80
+SIGNATURE_MATCHES = 16
 # Words of the mix as a share of all words, and copies of a document at most.
 MIX_SHARE = 1.5
 MOST_COPIES = 2
@@ -44,7 +48,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    kept = find_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    kept = find_near_duplicates(docs, SIMILARITY_PERCENT, SIGNATURE_MATCHES).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 

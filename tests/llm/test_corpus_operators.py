@@ -59,6 +59,13 @@ def test_near_duplicates_link_what_brute_force_links(documents):
     assert [found[i].n_shingles for i in range(len(rows))] == [len(s) for s in sets]
 
 
+def test_near_duplicates_of_four_fifths_go(spark, documents):
+    words = prose(1, 104)
+    alike, other = (" ".join([*words.split()[:-n], *prose(n, n).split()]) for n in (10, 13))
+    for text, kept in ((alike, 1), (other, 2)):
+        assert corpus_pipeline.keep_one_of_near_duplicates(spark, documents([words, text]), "").count() == kept
+
+
 def test_languages_of_held_out_texts(documents):
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
     make = lambda lang, i: " ".join("".join(random.Random(f"{lang}{i}{k}").choices(alphabets[lang], k=5)) for k in range(12))
