@@ -202,6 +202,16 @@ def test_likeness_estimates_weighted_jaccard(documents):
     assert found[0] == found[2] == 1 and found[1] == pytest.approx(0.5, abs=0.15)
 
 
+def test_likeness_with_a_very_frequent_pair(documents):
+    words = prose(1, 200)
+    rows = [words + " again" * 1001, words + " again again"]
+    one, other = (Counter(zip(x.split(), x.split()[1:], strict=False)) for x in rows)
+    samples = fingerprints.with_samples(documents(rows), "text", "s").select("doc_id", "s")
+    pair = samples.alias("x").join(samples.alias("y"), F.expr("x.doc_id < y.doc_id"))
+    found = pair.select(fingerprints.likeness("x.s", "y.s")).first()[0]
+    assert found == pytest.approx((one & other).total() / (one | other).total(), abs=0.1)
+
+
 def test_block_model_on_other_pages():
     model = main_text.train_block_model(labelled_pages.labelled_pages(200))
     pairs = [(a, b) for page, labels in labelled_pages.labelled_pages(60, seed=9) for a, b in zip(model.decode(main_text.read_blocks(page, model.known)[1]), labels, strict=True)]

@@ -1,12 +1,12 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
 The terms of a text are its pairs of neighbouring words, weighted by how often they occur.
-Each term draws two gamma variates and a uniform one from its hash and gets from them and its
-weight a rank, such that among all terms of two texts the lowest ranks agree with a
-probability equal to the generalised Jaccard similarity of their weights. Terms are dealt into
-``BINS`` bins by their hash, and the sample of each bin is its term of lowest rank. So each term
-draws once, not once per sample. The likeness of two fingerprints is the share of bins that
-agree, among those that either text fills.
+Each occurrence of a term has a number, and term and number give it a rank by their hash. Two
+texts share the occurrences up to the smaller weight, so the lowest ranks of all agree with a
+probability equal to the generalised Jaccard similarity of the weights. Occurrences are dealt
+into ``BINS`` bins by their hash, and the sample of each bin is the one of lowest rank: a heavy
+term takes part in many bins, and each occurrence draws once, not once per sample. The likeness
+of two fingerprints is the share of bins that agree, among those that either text fills.
 """
 
 from __future__ import annotations
@@ -23,24 +23,6 @@ NEIGHBOURS = 1000
 MOST_BROADCAST = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Ranks are logarithms between -128 and 32, kept to 40 bits.
-_RANK_STEPS = float(2**40 / 160)
-
-
-def _uniform(bits: Column, shift: int) -> Column:
-    """A number between 0 and 1 from 30 of a hash's bits."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 30) - 1)) + F.lit(0.5)) / F.lit(float(1 << 30))
-
-
-def _sample(term: Column) -> Column:
-    """A term's bin, rank and identity in one number, bin first and identity last."""
-    weight, one, two, three = term["weight"], term["hash"], term["two"], term["three"]
-    pace = term["pace"]
-    level = F.floor(F.log(weight) / pace + _uniform(three, 0))
-    rank = F.log(-F.log(_uniform(two, 0) * _uniform(two, 32))) - pace * (level - _uniform(three, 0) + 1)
-    place = F.shiftleft(F.shiftrightunsigned(three, 57), 56)
-    identity = F.xxhash64(one, level).bitwiseAND(F.lit(0xFFFF))
-    return place.bitwiseOR(F.shiftleft(((rank + 128) * _RANK_STEPS).cast("bigint"), 16)).bitwiseOR(identity)
 
 
 def with_samples(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -59,13 +41,11 @@ def with_samples(df: DataFrame, text: str, name: str) -> DataFrame:
     runs = sorted_.drop("_words").withColumn("_runs", F.filter(places, first))
 
     def draw(start: Column, i: Column) -> Column:
-        hash_ = F.get("_hashes", start)
+        """A term's occurrences, each with its bin, rank and identity in one number: bin first and identity last."""
         weight = F.coalesce(F.get("_runs", i + 1), F.size("_hashes")) - start
-        return F.struct(hash_.alias("hash"), weight.alias("weight"), F.xxhash64(hash_).alias("two"), F.xxhash64(hash_, F.lit(3)).alias("three"))
+        return F.transform(F.sequence(F.lit(1), weight), lambda n: F.shiftrightunsigned(F.xxhash64(F.get("_hashes", start), n), 1))
 
-    # The gamma variate that spaces a term's levels.
-    pace = lambda t: t.withField("pace", -F.log(_uniform(t["hash"], 0) * _uniform(t["hash"], 32)))
-    samples = runs.withColumn("_samples", F.sort_array(F.transform(F.transform(F.transform("_runs", draw), pace), _sample)))
+    samples = runs.withColumn("_samples", F.sort_array(F.flatten(F.transform("_runs", draw))))
     bin_ = lambda x: F.shiftrightunsigned(x, 56)
     lowest = F.filter("_samples", lambda x, i: (i == 0) | (bin_(x) != bin_(F.get("_samples", i - 1))))
     short = F.transform(lowest, lambda x: (bin_(x) * 65536 + x.bitwiseAND(F.lit(0xFFFF))).cast("int"))
