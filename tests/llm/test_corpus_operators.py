@@ -227,3 +227,11 @@ def test_conversations_follow_quotations(spark):
     rows = spark.createDataFrame([(5, 1, first), (3, 2, second), (9, 3, third), (4, 4, "> unknown words"), (6, 5, None)], "message_id int, sent int, text string")
     found = {r.message_id: (r.conversation_id, r.depth, r.parent_id, r.text) for r in quotations.build_conversations(rows).collect()}
     assert found == {5: (5, 0, None, first), 3: (5, 1, 5, "Noon is fine."), 9: (5, 2, 3, "See you!"), 4: (4, 0, None, ""), 6: (6, 0, None, None)}
+
+
+def test_quoted_passage_finds_its_message(spark):
+    """The messages are made up for the test."""
+    texts = ["Hello all,\nthe lift is broken.", "Thanks for asking.\nHello Jo,", "See below.\nIt works again.", "Hello all,\nThanks for asking.\nIt works again.\nBye!"]
+    reply = "Good news.\n\n> Hello all,\n> Thanks for asking.\n> It works again."
+    rows = spark.createDataFrame([(i, i, text) for i, text in enumerate([*texts, reply])], "message_id int, sent int, text string")
+    assert [tuple(r) for r in quotations.link_quotations(rows).collect()] == [(4, 3)]

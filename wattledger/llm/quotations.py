@@ -2,8 +2,10 @@
 
 Messages quote by starting lines with ``>``, once more for each level. With one mark taken off,
 what a message quotes is what the quoted message held: its own lines, and its quotations one
-level deeper. So the whole quotation and each of its lines are normalised and hashed, and an
-equality join finds the message that held them. Following these links gives the order of replies.
+level deeper. So the whole quotation, each of its lines and its passages of 2, 4, 8 and more lines
+are normalised and hashed, and an equality join finds the message that held them. Greetings and
+stock answers stand in many messages, but a passage often in one only. Following these links gives
+the order of replies.
 """
 
 from __future__ import annotations
@@ -34,13 +36,28 @@ def _passages(text: str, quoted: bool) -> Column:
     return F.transform(F.filter(lines, lambda x: (x["level"] >= 0) & (x["line"] != "")), lambda x: F.concat_ws(" ", x["level"].cast("string"), x["line"]))
 
 
+def _runs(lines: Column) -> Column:
+    """Hashes ``a, b`` of each line and of each run of 2, 4, 8 and so on neighbouring lines."""
+    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b")))
+    doublings = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda n: F.pow(F.lit(2.0), n) <= F.size(lines))
+
+    def double(found: Column, n: Column) -> Column:
+        """Runs twice as long, each from two that follow each other."""
+        half, last = F.pow(F.lit(2.0), n - 1).cast("int"), found["last"]
+        pairs = F.zip_with(F.slice(last, F.lit(1), F.size(last) - half), F.slice(last, half + 1, F.size(last)), lambda x, y: F.struct(
+            F.xxhash64(x["a"], y["a"]).alias("a"), F.xxhash64(x["b"], y["b"]).alias("b")))
+        return F.struct(pairs.alias("last"), F.concat(found["all"], pairs).alias("all"))
+
+    return F.aggregate(doublings, F.struct(hashed.alias("last"), hashed.alias("all")), double, lambda found: found["all"])
+
+
 def _keys(messages: DataFrame, quoted: bool) -> DataFrame:
-    """``message_id, sent, whole, a, b``: hashes of each line, and of all lines together."""
+    """``message_id, sent, whole, a, b``: hashes of each line and run of lines, and of all lines together."""
     found = messages.select("message_id", "sent", _passages("text", quoted).alias("lines")).where(F.size("lines") > 0)
-    all_ = F.struct(F.lit(True).alias("whole"), F.array_join("lines", "\n").alias("key"))
-    each = F.transform(F.array_distinct("lines"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("key")))
-    keys = found.select("message_id", "sent", F.explode(F.concat(F.array(all_), each)).alias("k"))
-    return keys.select("message_id", "sent", "k.whole", F.xxhash64("k.key").alias("a"), F.xxhash64(F.lit(1), "k.key").alias("b"))
+    text = F.array_join("lines", "\n")
+    all_ = F.struct(F.lit(True).alias("whole"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    each = F.transform(F.array_distinct(_runs(F.col("lines"))), lambda x: F.struct(F.lit(False).alias("whole"), x["a"].alias("a"), x["b"].alias("b")))
+    return found.select("message_id", "sent", F.explode(F.concat(F.array(all_), each)).alias("k")).select("message_id", "sent", "k.*")
 
 
 def unquoted_text(text: str = "text") -> Column:
@@ -53,14 +70,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """``message_id, parent_id``: the message that each one quotes (``messages``: ``message_id, sent, text``).
 
     Of several messages that held the same, the first sent counts, and only if it was sent
-    before. A match of the whole quotation decides; otherwise the lines vote, rare ones with more
-    weight. A line that very many messages hold is one row after aggregation.
+    before. A match of the whole quotation decides, then the line or passage that the fewest messages
+    hold; among equally rare ones all vote, rare ones with more weight. A line that very many
+    messages hold is one row after aggregation.
     """
     first = F.min(F.struct("sent", "message_id")).alias("first")
     held = _keys(messages, quoted=False).groupBy("whole", "a", "b").agg(first, F.count("*").alias("holders"))
     votes = _keys(messages, quoted=True).join(held, ["whole", "a", "b"]).where(F.struct("sent", "message_id") > F.col("first"))
-    weight = F.sum(F.when(F.col("whole"), 1e6).otherwise(1.0) / F.col("holders")).alias("weight")
-    best = votes.groupBy("message_id", "first").agg(weight).groupBy("message_id").agg(F.max(F.struct("weight", "first")).alias("best"))
+    weight = [F.max("whole").alias("whole"), (-F.min("holders")).alias("rare"), F.sum(1 / F.col("holders")).alias("weight")]
+    best = votes.groupBy("message_id", "first").agg(*weight).groupBy("message_id")
+    best = best.agg(F.max(F.struct("whole", "rare", "weight", "first")).alias("best"))
     return best.select("message_id", F.col("best.first.message_id").alias("parent_id"))
 
 
