@@ -220,6 +220,13 @@ def test_block_model_on_other_pages():
         main_text.read_blocks(odd, model.known)
 
 
+def test_elements_without_an_end_keep_the_text_after_them():
+    texts = lambda page: main_text.read_blocks(page, {})[0]
+    assert texts('<p>One</p><svg width="9" /><p>Two</p><svg><text>icon</text></svg><p>Three</p>') == ["One", "Two", "Three"]
+    assert texts("<p>One</p><iframe src='x'><p>Two</p>") == ["One", "Two"]
+    assert texts("<p>One</p><script>var a = '<p>Two</p>'") == ["One"]
+
+
 def test_conversations_follow_quotations(spark):
     """The messages are made up for the test."""
     first, second = "Shall we meet at noon?\nBring the plans.", "Noon is fine.\n\n> Shall we meet at noon?\n> Bring the plans."

@@ -23,6 +23,8 @@ from wattledger.llm.labelled_pages import labelled_pages
 
 # Elements whose content is never text of the page.
 SKIPPED = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "select", "object"}
+# Those that run to the end of the page if nothing ends them; the others are then passed over as a tag alone.
+ENDLESS = {"script", "style", "title", "textarea"}
 # Elements that run within a line; all others start and end a block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
@@ -91,8 +93,10 @@ def read_blocks(page: str, known: dict[str, int], grow: bool = False) -> tuple[l
                     opened[stack.pop()[0]] -= 1
                 opened[stack.pop()[0]] -= 1
         elif name in SKIPPED:
+            if name == "svg" and attributes.endswith("/"):
+                continue
             over = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-            at = over.end() if over else end
+            at = over.end() if over else end if name in ENDLESS else at
         elif name not in VOID and not attributes.endswith("/"):
             if name in ("p", "li") and stack[-1][0] == name:
                 opened[stack.pop()[0]] -= 1
