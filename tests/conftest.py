@@ -1,4 +1,3 @@
-import math
 import os
 import sys
 
@@ -33,18 +32,3 @@ def data_dir(request, data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip(f"no {request.param} folder")
     return path
-
-
-def norm(v):
-    """A comparable form of a result value (floats to 9 places, timestamps without zone)."""
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if hasattr(v, "isoformat"):
-        return v.replace(tzinfo=None).isoformat() if hasattr(v, "tzinfo") else v.isoformat()
-    return v
-
-
-def rows_of(df):
-    return sorted(repr(tuple(norm(x) for x in r)) for r in df.collect())

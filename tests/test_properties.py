@@ -5,7 +5,7 @@ import urllib.parse
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_forms import rows_of
 from wattledger.functions.payload import is_object, kind, parse_json_strict
 from wattledger.functions.rounding import round_binary_half_even
 from wattledger.functions.text import TRIM_CHARACTERS, url_form_decode, utrim

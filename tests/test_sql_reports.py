@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import norm, rows_of
+from row_forms import norm, rows_of
 from wattledger.plans import dashboard, intake, reports
 
 TABLES = [

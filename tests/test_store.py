@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from row_forms import rows_of
 from wattledger.operators.conversion import attach_version_in_force
 from wattledger.plans import cleaning
 from wattledger.plans.reports import current_invoices

@@ -1,6 +1,6 @@
 """Streaming jobs end where the batch jobs end, after a restart and a full replay."""
 
-from conftest import rows_of
+from row_forms import rows_of
 from wattledger.plans import cleaning, dashboard
 from wattledger.plans.reports import current_invoices
 from wattledger.sources.tables import read_table, table_path
