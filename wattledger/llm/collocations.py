@@ -33,8 +33,9 @@ NO_LANGUAGE = "und"
 
 # Bits that mark the frequent phrases of one length: 4 MB.
 TABLE_BITS = 25
-# A stripe is merged in so many parts, dealt by the next word, as some prefixes hold a good part of all rows
-# and the empty prefix holds all.
+# Stripes of prefixes with at least this share of all words are merged in parts, dealt by the next word,
+# and so is the stripe of the empty prefix, which has them all.
+HOT_SHARE = 1e-3
 STRIPE_PARTS = 64
 PARTS_OF_ALL = 4096
 
@@ -70,8 +71,11 @@ def _word_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     return spans.take(pa.array(np.arange(0, len(cuts), 2))).cast(pa.string())
 
 
-def _stripes(width: int, frequent):
-    """An Arrow function that builds the stripes of prefixes of ``width - 1`` words from ``lang, text``."""
+def _stripes(width: int, frequent=None, hot: np.ndarray | None = None):
+    """An Arrow function that builds the stripes of prefixes of ``width - 1`` words from ``lang, text``.
+
+    ``frequent`` marks the frequent phrases one word shorter, and ``hot`` has the hashes of the most frequent ones.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(frequent.value, np.uint8) if frequent else None
@@ -88,15 +92,18 @@ def _stripes(width: int, frequent):
                 at = np.arange(max(0, len(starts) - width + 1))
                 at = at[piece[at] == piece[at + width - 1]]
                 words, languages = span_hashes(data, starts, ends), known[row + text]
+                prefix = _phrase_hashes(words, at, width - 1, languages[at])
                 if table is not None:
-                    at = at[_marked(table, _phrase_hashes(words, at, width - 1, languages[at]))]
-                    at = at[_marked(table, _phrase_hashes(words, at + 1, width - 1, languages[at]))]
+                    known_too = _marked(table, prefix)
+                    at, prefix = at[known_too], prefix[known_too]
+                    known_too = _marked(table, _phrase_hashes(words, at + 1, width - 1, languages[at]))
+                    at, prefix = at[known_too], prefix[known_too]
                 if not len(at):
                     continue
                 # Equal phrases lie side by side, those of one prefix and part too.
                 last = words[at + width - 1]
-                part = (last % np.uint64(STRIPE_PARTS if width > 1 else PARTS_OF_ALL)).astype(np.int32)
-                prefix = _phrase_hashes(words, at, width - 1, languages[at] + part.astype(np.uint64))
+                part = last % np.uint64(PARTS_OF_ALL) if hot is None else np.where(np.isin(prefix, hot), last % np.uint64(STRIPE_PARTS), np.uint64(0))
+                prefix = mix(prefix + part)
                 order = np.lexsort((last, prefix))
                 at, last, part, prefix = at[order], last[order], part[order], prefix[order]
                 stripe = np.append(True, prefix[1:] != prefix[:-1])
@@ -112,7 +119,7 @@ def _stripes(width: int, frequent):
                     [
                         names.dictionary.take(names.indices.take(pa.array(row + text[begin]))),
                         pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(begin)),
-                        pa.array(part[head]),
+                        pa.array(part[head].astype(np.int32)),
                         pc.binary_join(pa.ListArray.from_arrays(lists, shown.take(pa.array(at + width - 1))), " "),
                         pa.ListArray.from_arrays(lists, pa.array(counts)),
                     ],
@@ -129,20 +136,26 @@ def _merged(stripes: DataFrame) -> DataFrame:
     return dealt.groupBy("lang", "prefix", "part", F.col("e.word").alias("next")).agg(F.sum("e.n").alias("n"))
 
 
-def _mark(phrases: DataFrame, width: int) -> bytes:
-    """A table with the bits of ``lang, phrase`` set. Only the set bytes reach the driver, at most the whole table."""
+def _with_hashes(phrases: DataFrame, width: int) -> DataFrame:
+    """``hash, n`` of phrases, the hash being the one that tasks find in texts."""
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = _language_hashes(batch.column(0).dictionary_encode())
             for row, data, offsets in text_blocks(batch.column(1)):
                 starts, ends, bounds = find_words(data, offsets)
                 hashes = _phrase_hashes(span_hashes(data, starts, ends), bounds[:-1], width, known[row : row + len(bounds) - 1])
-                bit = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(bit >> 3), pa.array(1 << (bit & 7))], ["byte", "bits"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(2).slice(row, len(hashes))], ["hash", "n"])
+
+    return phrases.select("lang", "phrase", "n").mapInArrow(find, "hash bigint, n bigint")
+
 
+def _mark(hashes: DataFrame) -> bytes:
+    """A table with the bits of the hashes set. Only the set bytes reach the driver, at most the whole table."""
+    bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    bits = F.bit_or(F.expr(f"shiftleft(1, CAST(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 7 AS INT))"))
+    found = hashes.groupBy(F.shiftright(bit, 3).alias("byte")).agg(bits.alias("bits")).toArrow()
     table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    found = phrases.select("lang", "phrase").mapInArrow(places, "byte bigint, bits bigint").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
     table[found["byte"].to_numpy()] = found["bits"].to_numpy()
     return table.tobytes()
 
@@ -154,12 +167,16 @@ def count_phrases(docs: DataFrame, saved: SavedTables, least: int = LEAST_OCCURR
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    words = saved.save(_merged(texts.mapInArrow(_stripes(1, None), _STRIPES)), "words")
+    words = saved.save(_merged(texts.mapInArrow(_stripes(1), _STRIPES)), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
+    many = HOT_SHARE * (words.agg(F.sum("n")).first()[0] or 0)
     found = [saved.save(words.where(F.col("n") >= least).select("lang", F.col("next").alias("phrase"), "prefix", "n"), "phrases-1")]
     for width in range(2, longest + 1):
-        frequent = spark.sparkContext.broadcast(_mark(found[-1], width - 1))
-        merged = _merged(texts.mapInArrow(_stripes(width, frequent), _STRIPES)).where(F.col("n") >= least)
+        hashes = _with_hashes(found[-1], width - 1)
+        frequent = spark.sparkContext.broadcast(_mark(hashes))
+        # At most 1 / HOT_SHARE phrases, as each word starts one phrase of a length.
+        hot = hashes.where(F.col("n") >= many).toArrow()["hash"].to_numpy().view(np.uint64)
+        merged = _merged(texts.mapInArrow(_stripes(width, frequent, hot), _STRIPES)).where(F.col("n") >= least)
         found.append(saved.save(merged.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "prefix", "n"), f"phrases-{width}"))
         frequent.unpersist()
     counted = []
