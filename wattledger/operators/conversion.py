@@ -41,11 +41,16 @@ def rate_versions(entries: DataFrame) -> DataFrame:
     return versions.withColumn("valid_until", nxt)
 
 
+def is_rate(key: Column, value: Column) -> Column:
+    """Whether an entry is a rate: key not starting with '_', value a decimal number after trimming."""
+    return ~key.startswith("_") & utrim(value).rlike(_DECIMAL_TEXT)
+
+
 def usable_rates(entries: DataFrame) -> DataFrame:
-    """Entries that are rates: key not starting with '_', value a decimal number after trimming."""
+    """The entries that are rates, once per version and currency."""
     value = utrim(F.col("rate_value"))
     return (
-        entries.where(~F.col("rate_key").startswith("_") & value.rlike(_DECIMAL_TEXT))
+        entries.where(is_rate(F.col("rate_key"), F.col("rate_value")))
         .select(
             "config_version",
             F.col("rate_key").alias("currency"),

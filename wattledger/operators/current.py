@@ -11,7 +11,7 @@ versions one hot key has, each map task sends at most one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.schemas import INVOICE_COLUMNS
@@ -46,11 +46,11 @@ def list_order(period: str = "period", invoice_date: str = "invoice_date", key:
     ]
 
 
-def first_in_list_order(df: DataFrame, group_col: str) -> DataFrame:
-    """Per group, the first row in invoice-list order (see :func:`list_order`).
+def list_rank(period: str = "period", invoice_date: str = "invoice_date", key: str = KEY) -> Column:
+    """A struct that is greatest for the first row in invoice-list order, so that ``max`` finds that row.
 
-    ``row_number() == 1`` lets Spark keep only each group's first row on the map side, so a
-    group holding a large share of the rows does not travel whole through the shuffle.
+    The ascending storage key is given by the complement of its hexadecimal digits, closed by a greater character.
     """
-    w = Window.partitionBy(group_col).orderBy(*list_order())
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    complement = F.concat(F.translate(F.hex(F.col(key).cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    return F.struct(text(period).alias("p"), text(invoice_date).alias("d"), complement.alias("k"))

@@ -8,13 +8,13 @@ ties by storage key ascending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.config import Thresholds
 from wattledger.functions.rounding import exact, round_decimal
 from wattledger.functions.text import unknown_if_blank
-from wattledger.operators.current import first_in_list_order, list_order
+from wattledger.operators.current import list_order, list_rank
 from wattledger.operators.ordering import with_position
 
 USD = "total_amount_usd"
@@ -63,19 +63,17 @@ def dashboard_kpis(current: DataFrame) -> DataFrame:
     )
 
 
+_LOCATION = ["city", "country", "country_code"]
+
+
 def stats_by_vendor(current: DataFrame) -> DataFrame:
     """Per vendor ('Unknown' for null or ''): count, USD and kWh totals, location of its first listed row."""
-    keyed = current.withColumn("_vendor", unknown_if_blank(F.col("vendor")))
-    totals = keyed.groupBy("_vendor").agg(
-        F.count(F.lit(1)).alias("invoice_count"),
-        _sum0(USD).cast("double").alias("total_usd"),
-        _sum0(KWH).cast("double").alias("total_kwh"),
+    first = F.max(F.struct(list_rank().alias("rank"), *_LOCATION)).alias("first")
+    totals = current.groupBy(unknown_if_blank(F.col("vendor")).alias("vendor")).agg(
+        F.count(F.lit(1)).alias("invoice_count"), _sum0(USD).cast("double").alias("total_usd"), _sum0(KWH).cast("double").alias("total_kwh"), first
     )
-    location = first_in_list_order(keyed, "_vendor").select("_vendor", "city", "country", "country_code")
-    return (
-        totals.join(location, "_vendor")
-        .select(F.col("_vendor").alias("vendor"), "invoice_count", "total_usd", "total_kwh", "city", "country", "country_code")
-        .orderBy(F.col("total_usd").desc(), F.col("vendor"))
+    return totals.select("vendor", "invoice_count", "total_usd", "total_kwh", *[f"first.{c}" for c in _LOCATION]).orderBy(
+        F.col("total_usd").desc(), F.col("vendor")
     )
 
 
@@ -118,38 +116,62 @@ def currency_share(current: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_usd").desc(), F.col("currency"))
 
 
-_FIRST_SEEN = (
-    "(l, r) -> CASE WHEN l.p > r.p THEN -1 WHEN l.p < r.p THEN 1 "
-    "WHEN l.d > r.d THEN -1 WHEN l.d < r.d THEN 1 "
-    "WHEN l.k < r.k THEN -1 WHEN l.k > r.k THEN 1 ELSE 0 END"
-)
+def _group_statistics(current: DataFrame) -> DataFrame:
+    """Totals by vendor, by period, by currency and of all invoices, from one pass over ``current``.
 
-
-def _first_seen_values(current: DataFrame, col: str, alias: str) -> DataFrame:
-    """One row: the distinct values of ``col`` ('Unknown' for null or '') in first-listed order.
-
-    Each value is reduced to its first listed row before anything is collected, so the
-    collected array holds one entry per distinct value.
+    ``kind`` names the column that a row's ``value`` belongs to; it is ``all`` for the total. ``first`` has the
+    place of the group's first row in the invoice list, greatest first, and that row's location.
     """
-    keyed = current.withColumn("_value", unknown_if_blank(F.col(col)))
-    firsts = first_in_list_order(keyed, "_value").select(
-        F.struct(
-            F.coalesce(F.col("period"), F.lit("")).alias("p"),
-            F.coalesce(F.col("invoice_date"), F.lit("")).alias("d"),
-            F.col("record_key").alias("k"),
-            F.col("_value").alias("v"),
-        ).alias("s")
+    groups = ["vendor", "period", "currency"]
+    keyed = current.select(
+        *[unknown_if_blank(F.col(c)).alias(c) for c in groups], USD, KWH, PUE, F.struct(list_rank().alias("rank"), *_LOCATION).alias("first")
+    )
+    kind = F.element_at(F.array(*map(F.lit, [*groups, "all"])), F.when(F.grouping("vendor") == 0, 1).when(F.grouping("period") == 0, 2).when(F.grouping("currency") == 0, 3).otherwise(4))
+    return keyed.groupingSets([[c] for c in groups] + [[]], *groups).agg(
+        kind.alias("kind"), F.coalesce(*groups).alias("value"), F.count(F.lit(1)).alias("n"), _sum0(USD).alias("usd"), _sum0(KWH).alias("kwh"),
+        F.avg(exact(F.when(F.col(PUE) != 0, F.col(PUE)))).alias("pue"), F.max("first").alias("first"),
     )
-    ordered = F.expr(f"transform(array_sort(collect_list(s), {_FIRST_SEEN}), x -> x.v)")
-    return firsts.agg(F.coalesce(ordered, F.array().cast("array<string>")).alias(alias))
+
+
+def _list_of(kind: str, order: list, fields: list, descending: bool = True) -> Column:
+    """All groups of one kind as a list of ``fields``, sorted by ``order``."""
+    item = F.struct(F.struct(*order).alias("order"), F.struct(*fields).alias("item"))
+    items = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, item)), asc=not descending)
+    return F.transform(items, lambda x: x["item"])
 
 
 def distinct_dimensions(current: DataFrame) -> DataFrame:
     """Distinct vendors and currencies for the filters, in the order they first appear in the list."""
-    vendors = _first_seen_values(current, "vendor", "vendors")
-    currencies = _first_seen_values(current, "currency", "currencies")
-    return vendors.crossJoin(currencies).select(
-        "vendors", "currencies", F.size("currencies").cast("int").alias("currency_count")
+    seen = _group_statistics(current)
+    names = lambda kind: F.transform(_list_of(kind, ["first.rank"], ["value"]), lambda x: x["value"]).alias(kind)
+    found = seen.agg(names("vendor"), names("currency"))
+    return found.select(F.col("vendor").alias("vendors"), F.col("currency").alias("currencies"), F.size("currency").cast("int").alias("currency_count"))
+
+
+def statistics_document(current: DataFrame, pue_limit: float = Thresholds().pue_warning) -> DataFrame:
+    """One row with everything the dashboard shows: headline figures, filter lists and three breakdowns.
+
+    The values are those of the separate statistics; the current invoices are read once.
+    """
+    usd, kwh, n = F.col("usd").cast("double").alias("total_usd"), F.col("kwh").cast("double").alias("total_kwh"), F.col("n").alias("invoice_count")
+    value = lambda name: F.col("value").alias(name)
+    names = lambda kind: F.transform(_list_of(kind, ["first.rank"], ["value"]), lambda x: x["value"])
+    whole = F.max(F.when(F.col("kind") == "all", F.struct("n", "usd", "kwh", "pue")))
+    found = _group_statistics(current).agg(
+        whole.alias("all"), names("vendor").alias("vendors"), names("currency").alias("currencies"),
+        _list_of("vendor", [usd, "first.rank"], [value("vendor"), n, usd, kwh, *[f"first.{c}" for c in _LOCATION]]).alias("by_vendor"),
+        _list_of("period", ["value"], [value("period"), usd, n], descending=False).alias("by_period"),
+        _list_of("currency", [usd, "first.rank"], [value("currency"), usd, n]).alias("by_currency"),
+    )
+    pue = round_decimal(F.col("all.pue"), 4)
+    return found.select(
+        F.coalesce("all.n", F.lit(0)).cast("bigint").alias("total_invoices"),
+        F.coalesce(round_decimal(F.col("all.usd"), 2), F.lit(0.0)).alias("total_spend_usd"),
+        F.coalesce(round_decimal(F.col("all.kwh"), 2), F.lit(0.0)).alias("total_kwh"),
+        pue.alias("avg_pue"),
+        F.when(F.col("all.kwh") > 0, round_decimal(F.try_divide("all.usd", "all.kwh"), 6)).alias("effective_usd_per_kwh"),
+        F.coalesce(pue < pue_limit, F.lit(False)).alias("avg_pue_under_limit"),
+        "vendors", "currencies", "by_vendor", "by_period", "by_currency",
     )
 
 

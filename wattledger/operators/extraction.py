@@ -68,6 +68,9 @@ STATUS_KEYWORDS = [
     ("PAID", ["PAID", "PAYÉ", "ACQUITTÉ", "BEZAHLT", "BETAALD"]),
 ]
 
+# Labels of the amount still to be paid, upper case.
+BALANCE_LABELS = ["BALANCE", "BALANCE DUE", "OUTSTANDING BALANCE", "SOLDE", "SOLDE À PAYER", "RESTBETRAG", "OFFENER BETRAG", "OPENSTAAND SALDO", "SALDO"]
+
 # Currency symbols, in the form they are matched, and the currency they stand for.
 CURRENCY_SYMBOLS = [("€", "EUR"), ("$", "USD"), ("£", "GBP"), ("¥", "JPY"), ("CHF", "CHF"), ("Fr.", "CHF")]
 
@@ -76,6 +79,9 @@ _NOT_LETTER_AFTER = r"(?!\p{L})"
 _WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
 _WORD_AFTER = r"(?![\p{L}\p{N}_])"
 
+# A date with a four-digit year, its month in digits or in English.
+_DATE = r"\d{4}-\d{1,2}-\d{1,2}|\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{1,2} \p{L}+\.? \d{4}|\p{L}+ \d{1,2}, \d{4}"
+
 # Words, and what stands between them.
 _RUN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
 
@@ -97,7 +103,7 @@ def labelled_value(text: Column, field: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def _money(value: Column) -> Column:
+def printed_amount(value: Column) -> Column:
     """A printed amount: a '.' or ',' before one or two final digits is the decimal mark, others group."""
     digits = F.regexp_extract(value, r"(-?[0-9][0-9.,' \x{A0}]*[0-9]|[0-9])", 1)
     compact = F.regexp_replace(digits, r"[' \x{A0}]", "")
@@ -109,10 +115,10 @@ def _money(value: Column) -> Column:
 
 def _integer_volume(value: Column) -> Column:
     """A printed volume such as 1,036,756 or 1.036.756 (grouping marks dropped)."""
-    return _money(value)
+    return printed_amount(value)
 
 
-def _decimal(value: Column) -> Column:
+def printed_decimal(value: Column) -> Column:
     """A printed decimal such as 1.336, 0,1893 or € 0.0948."""
     digits = F.regexp_extract(value, r"([0-9]+(?:[.,][0-9]+)?)", 1)
     return F.when(digits != "", F.translate(digits, ",", ".").try_cast("double"))
@@ -140,9 +146,22 @@ def resolve_date(t: Column) -> Column:
 
 
 def period_start_text(t: Column) -> Column:
-    """The start of a printed date range ('01.10.2024 - 31.10.2024'), or the text itself."""
-    start = utrim(F.regexp_extract(t, r"^(.+?)\s+(?:-|–|to|au|bis|tot)\s+.+$", 1))
-    return F.when(start != "", start).otherwise(t)
+    """The start of a printed date range or quarter, or the text itself.
+
+    Any words may stand before and between two dates ('du 1 July 2023 au 31 July 2023'). Dates with
+    slashes have the month first if the other order gives no month in one of them.
+    """
+    dates = F.regexp_extract_all(t, F.lit(_DATE), 0)
+    start = F.get(dates, F.lit(0))
+    month_first = F.exists(dates, lambda d: d.rlike(r"^\d{1,2}/(1[3-9]|[23]\d)/"))
+    swapped = F.regexp_replace(start, r"^(\d{1,2})/(\d{1,2})/", "$2/$1/")
+    padded = F.regexp_replace(F.when(month_first, swapped).otherwise(start), r"(?<!\d)(\d)(?=[/.-])", "0$1")
+    quarter = F.regexp_extract(t, r"^(?i:Q|T|K)([1-4])[ /-]+(\d{4})$", 1).try_cast("int")
+    return (
+        F.when(F.size(dates) >= 2, padded)
+        .when(quarter.isNotNull(), F.format_string("%s-%02d", F.right(t, F.lit(4)), quarter * 3 - 2))
+        .otherwise(t)
+    )
 
 
 def resolve_period(t: Column) -> Column:
@@ -177,6 +196,18 @@ def vendor_line(text: Column) -> Column:
     return utrim(F.get(F.filter(F.split(text, "\n"), lambda x: letters(x) * 2 > F.length(F.regexp_replace(x, r"\s", ""))), F.lit(0)))
 
 
+def vendor_address(text: Column) -> Column:
+    """The parts of the letterhead that may name the vendor's place, one per line.
+
+    The address ends at the first blank or labelled line; the buyer's address follows. The vendor's name and
+    streets (parts with a house number) are left out, as streets are named after other places.
+    """
+    head = F.get(F.split(text, r"\n[ \t\r]*\n|(?:^|\n)[^\n:]*:", 2), F.lit(0))
+    lines = F.filter(F.split(head, "\n"), lambda line: utrim(line) != vendor_line(text))
+    parts = F.transform(F.flatten(F.transform(lines, lambda line: F.split(line, ","))), utrim)
+    return F.array_join(F.filter(parts, lambda part: ~part.rlike(r"^\d{1,3}\p{L}?\s|\s\d{1,3}\p{L}?$")), "\n")
+
+
 def tax_lines(text: Column) -> Column:
     """Printed tax lines (label, rate and amount text), in order of appearance.
 
@@ -198,7 +229,7 @@ def default_tax(lines: Column, net: Column, total: Column) -> Column:
 
     ``lines`` is the result of ``tax_lines``, kept as its own column so the text is scanned once.
     """
-    amounts = F.transform(lines, lambda line: F.coalesce(_money(F.regexp_extract(line, r":(.*)$", 1)), F.lit(0.0)))
+    amounts = F.transform(lines, lambda line: F.coalesce(printed_amount(F.regexp_extract(line, r":(.*)$", 1)), F.lit(0.0)))
     summed = F.aggregate(amounts, F.lit(0.0), lambda acc, x: acc + x)
     return (
         F.when(F.size(lines) > 0, summed)
@@ -256,16 +287,12 @@ def infer_currency(texts: DataFrame, places: DataFrame) -> DataFrame:
 def infer_location(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Data-centre city and country (English) with ISO code, from the vendor address or VAT prefix.
 
-    The vendor address is the text before the VAT registration line. Its first known place
-    name gives city, country and code; without one, the two-letter prefix of the VAT
-    number gives the country.
+    The first known place name of the vendor's address gives city, country and code; without one,
+    the two-letter prefix of the VAT number gives the country.
     """
-    vat_labels = "|".join(_escape(lbl) for lbl in LABELS["vat_number"])
-    header = F.regexp_extract(F.col("text"), rf"(?s)^(.*?)(?:^|\n)[ \t]*(?:{vat_labels})", 1)
-    header = F.when(header != "", header).otherwise(F.substring_index(F.col("text"), "\n", 5))
     staged = texts.select(
         "doc_id",
-        header.alias("_header"),
+        vendor_address(F.col("text")).alias("_header"),
         F.upper(F.regexp_extract(labelled_value(F.col("text"), "vat_number"), r"^\s*([A-Za-z]{2})", 1)).alias("_vat"),
     )
     located = with_first_place(staged, places, "_header")
@@ -303,8 +330,8 @@ def extract_energy_fields(texts: DataFrame) -> DataFrame:
     )
     staged = staged.select(
         "*",
-        _money(F.col("_net")).alias("net_amount"),
-        _money(F.col("_total")).alias("total_amount"),
+        printed_amount(F.col("_net")).alias("net_amount"),
+        printed_amount(F.col("_total")).alias("total_amount"),
     )
     staged = with_resolved_dates(staged, "_date_text", "_period_text").withColumn("_tax_lines", tax_lines(t))
     return staged.select(
@@ -313,9 +340,9 @@ def extract_energy_fields(texts: DataFrame) -> DataFrame:
         default_tax(F.col("_tax_lines"), F.col("net_amount"), F.col("total_amount")).alias("tax_amount"),
         "total_amount",
         _integer_volume(F.col("_kwh")).alias("total_volume_kwh"),
-        _decimal(F.col("_rate")).alias("base_rate"),
-        _decimal(F.col("_pue")).alias("current_pue"),
-        _decimal(F.col("_cap")).alias("pue_cap"),
+        printed_decimal(F.col("_rate")).alias("base_rate"),
+        printed_decimal(F.col("_pue")).alias("current_pue"),
+        printed_decimal(F.col("_cap")).alias("pue_cap"),
     )
 
 
@@ -349,8 +376,8 @@ def document_tax(texts: DataFrame) -> DataFrame:
     t = F.col("text")
     staged = texts.select(
         "doc_id",
-        _money(labelled_value(t, "net_amount")).alias("net_amount"),
-        _money(labelled_value(t, "total_amount")).alias("total_amount"),
+        printed_amount(labelled_value(t, "net_amount")).alias("net_amount"),
+        printed_amount(labelled_value(t, "total_amount")).alias("total_amount"),
         tax_lines(t).alias("_lines"),
     )
     return staged.select(
@@ -381,8 +408,8 @@ def general_fields(texts: DataFrame) -> DataFrame:
         labelled_value(t, "invoice_date").alias("_d"),
         labelled_value(t, "due_date").alias("_due"),
         labelled_value(t, "payment_terms").alias("payment_terms"),
-        _money(labelled_value(t, "net_amount")).alias("subtotal"),
-        _money(labelled_value(t, "total_amount")).alias("total_amount"),
+        printed_amount(labelled_value(t, "net_amount")).alias("subtotal"),
+        printed_amount(labelled_value(t, "total_amount")).alias("total_amount"),
         labelled_value(t, "purchase_order_number").alias("purchase_order_number"),
     )
     staged = with_resolved_dates(staged, "_d", None)
@@ -410,12 +437,17 @@ def derive_due_dates(general: DataFrame) -> DataFrame:
 
 
 def classify_payment_status(texts: DataFrame) -> DataFrame:
-    """PAID, UNPAID or OVERDUE from stamps and keywords (whole words, any case), else null."""
+    """PAID, UNPAID or OVERDUE from stamps and keywords (whole words, any case), else null.
+
+    A balance of zero means PAID, whatever else is printed.
+    """
     t = F.upper(F.col("text"))
     status = F.lit(None).cast("string")
     for label, words in reversed(STATUS_KEYWORDS):
         pattern = rf"{_WORD_BEFORE}(?:{'|'.join(_escape(w) for w in words)}){_WORD_AFTER}"
         status = F.when(t.rlike(pattern), F.lit(label)).otherwise(status)
+    settled = rf"(?m)^[ \t]*(?:{'|'.join(_escape(w) for w in BALANCE_LABELS)})[ \t]*:[^\n\d-]*0+(?:[.,]0+)?[^\n\d]*$"
+    status = F.when(t.rlike(settled), F.lit("PAID")).otherwise(status)
     return texts.select("doc_id", status.alias("payment_status"))
 
 
@@ -434,9 +466,9 @@ def complete_line_items(general: DataFrame) -> DataFrame:
         zipped,
         lambda z: F.struct(
             z["d"].alias("description"),
-            F.coalesce(_decimal(z["q"]), F.lit(1.0)).alias("quantity"),
-            F.coalesce(_money(z["u"]), F.try_divide(_money(z["t"]), F.coalesce(_decimal(z["q"]), F.lit(1.0)))).alias("unit_price"),
-            _money(z["t"]).alias("line_total"),
+            F.coalesce(printed_decimal(z["q"]), F.lit(1.0)).alias("quantity"),
+            F.coalesce(printed_amount(z["u"]), F.try_divide(printed_amount(z["t"]), F.coalesce(printed_decimal(z["q"]), F.lit(1.0)))).alias("unit_price"),
+            printed_amount(z["t"]).alias("line_total"),
         ),
     )
     description = F.regexp_extract(t, r"(?im)^[ \t]*(?:Description|Désignation|Beschreibung|Omschrijving)[ \t]*:[ \t]*(.+?)[ \t]*$", 1)

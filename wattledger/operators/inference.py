@@ -15,35 +15,74 @@ from __future__ import annotations
 import re
 import sys
 import time
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Rows per Arrow batch sent to the extractor; documents are large, so batches stay small.
-DOCUMENTS_PER_BATCH = 16
-
-_PDF_TEXT = re.compile(rb"\((?:[^()\\]|\\.)*\)\s*Tj|\[(?:[^\]\\]|\\.)*\]\s*TJ", re.S)
-_PDF_STRING = re.compile(rb"\(((?:[^()\\]|\\.)*)\)", re.S)
+# Objects of a PDF file by number, the strings that a text operator shows, and escapes within them.
+_OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)endobj", re.S)
+_STREAM = re.compile(rb"^(.*?)stream\r?\n(.*)endstream", re.S)
+_STRING = rb"\((?:[^()\\]|\\.)*\)"
+_SHOWN = re.compile(rb"(" + _STRING + rb")\s*(?:Tj|'|\")|\[((?:[^\]\\(]|" + _STRING + rb")*)\]\s*TJ", re.S)
+_ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r?\n|.)", re.S)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r\n": b""}
+
+
+def _unescape(match: re.Match) -> bytes:
+    code = match[1]
+    return bytes([int(code, 8) & 255]) if code.isdigit() else _ESCAPED.get(code, code)
+
+
+def _page_contents(objects: dict[int, bytes], number: int, seen: set[int]) -> Iterator[int]:
+    """Numbers of the content streams of all pages below object ``number``, in page order."""
+    body = objects.get(number, b"")
+    if number in seen:
+        return
+    seen.add(number)
+    kids = re.search(rb"/Kids\s*\[(.*?)\]", body, re.S)
+    if kids:
+        for kid in re.findall(rb"(\d+)\s+\d+\s+R", kids[1]):
+            yield from _page_contents(objects, int(kid), seen)
+    elif contents := re.search(rb"/Contents\s*(\[.*?\]|\d+\s+\d+\s+R)", body, re.S):
+        yield from map(int, re.findall(rb"(\d+)\s+\d+\s+R", contents[1]))
+
+
+def pdf_text(content: bytes) -> str:
+    """The text layer of a PDF: one line per text operator, page by page.
+
+    Content streams may be Flate-compressed; strings are in WinAnsi encoding. Pages without text add nothing.
+    """
+    objects = {int(number): body for number, body in _OBJECT.findall(content)}
+    roots = [int(n) for n in re.findall(rb"/Pages\s+(\d+)\s+\d+\s+R", content)]
+    lines = []
+    for number in [n for root in roots for n in _page_contents(objects, root, set())]:
+        stream = _STREAM.search(objects.get(number, b""))
+        if not stream:
+            continue
+        data = stream[2]
+        if b"/FlateDecode" in stream[1]:
+            data = zlib.decompressobj().decompress(data)
+        for single, several in _SHOWN.findall(data):
+            shown = b"".join(_ESCAPE.sub(_unescape, s[1:-1]) for s in re.findall(_STRING, single or several, re.S))
+            lines.append(shown.decode("cp1252", errors="replace"))
+    return "\n".join(lines)
 
 
 class PdfTextLayerExtractor:
-    """Returns the text drawn by a PDF's text operators, one line per operator."""
+    """Returns the text layer of PDFs; anything without one is an error."""
 
     model_id = "pdf-text-layer"
 
     def extract(self, content: bytes, request: dict) -> str:
         if request.get("format") != "pdf":
             raise ValueError("no text layer in an image")
-        lines = []
-        for op in _PDF_TEXT.finditer(content or b""):
-            parts = [m.group(1) for m in _PDF_STRING.finditer(op.group(0))]
-            raw = b"".join(parts).replace(rb"\(", b"(").replace(rb"\)", b")").replace(b"\\\\", b"\\")
-            lines.append(raw.decode("latin-1"))
-        if not lines:
+        text = pdf_text(content or b"")
+        if not text.strip():
             raise ValueError("no text layer found")
-        return "\n".join(lines)
+        return text
 
 
 EXTRACTED_SCHEMA = "path string, reply_text string, duration_ms int, error string, model_used string"
@@ -66,9 +105,9 @@ def batch_extract(
         extractor = extractor_factory()
         model = getattr(extractor, "model_id", type(extractor).__name__)
         for batch in batches:
-            rows = batch.to_pylist()
             out = {"path": [], "reply_text": [], "duration_ms": [], "error": [], "model_used": []}
-            for row in rows:
+            # One document at a time: a batch holds up to the session's maxBytesPerBatch of them.
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 started = time.perf_counter()
                 text, error = None, None
                 try:
@@ -85,6 +124,4 @@ def batch_extract(
 
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = requests.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
     return df.mapInArrow(run, EXTRACTED_SCHEMA)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.config import Thresholds
 from wattledger.operators import dashboard
 from wattledger.plans.reports import CURRENT_VIEW_SQL, _dec, current_invoices
+from wattledger.session import materialize, work_path
 from wattledger.sources.tables import read_table
 
 # The invoice list order as SQL.
@@ -177,3 +179,14 @@ def threshold_flags(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 
 THRESHOLD_FLAGS_SQL = f"""WITH {CURRENT_VIEW_SQL}
 SELECT record_key, total_amount_usd > 50000 AS high_value, current_pue > 1.5 AS pue_warning FROM cur"""
+
+
+def publish_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write everything the dashboard shows as one JSON object, and return it.
+
+    The object is the only line of the text file in the new folder ``out_dir``.
+    """
+    document = materialize(dashboard.statistics_document(current_invoices(spark, data_dir)), "statistics")
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")
+    document.select(text).coalesce(1).write.text(out_dir or work_path(spark, "statistics"))
+    return document

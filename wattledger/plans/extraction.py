@@ -7,11 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.config import load_config
-from wattledger.operators import extraction, inference
+from wattledger.config import ExtractionSettings, load_config
+from wattledger.operators import extraction, inference, supplier_invoices
 from wattledger.plans.cleaning import process_batch
 from wattledger.session import materialize, spread_rows, work_path
 from wattledger.sources import documents
+from wattledger.sources.configuration import read_configuration
 from wattledger.sources.store import new_write_id
 from wattledger.sources.tables import read_table
 
@@ -65,13 +66,17 @@ def complete_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.complete_line_items(extraction.general_fields(_texts(spark, data_dir)))
 
 
+def _settings(spark: SparkSession, config_path: str | None) -> ExtractionSettings:
+    return (read_configuration(spark, config_path) if config_path else load_config()).extraction
+
+
 def batch_extract_fields(
     spark: SparkSession, data_dir: str, extractor_factory: Callable[[], object] = inference.PdfTextLayerExtractor,
-    parallelism: int | None = None,
+    parallelism: int | None = None, config_path: str | None = None,
 ) -> DataFrame:
     """Run the extraction model once per supported landed document, with timing and per-row errors."""
     files = read_table(spark, data_dir, "invoice_files")
-    settings = load_config().extraction
+    settings = _settings(spark, config_path)
     requests = documents.build_extraction_requests(files, settings, "content")
     return inference.batch_extract(requests, extractor_factory, parallelism)
 
@@ -84,26 +89,24 @@ def _envelope(text: F.Column) -> F.Column:
 
 
 def ingest_documents(
-    files: DataFrame, fx_entries: DataFrame, places: DataFrame, store_dir: str, batch_id: int,
+    files: DataFrame, fx_entries: DataFrame, places: DataFrame, labels: DataFrame, store_dir: str, batch_id: int,
     extractor_factory: Callable[[], object] = inference.PdfTextLayerExtractor, parallelism: int | None = None,
+    config_path: str | None = None,
 ) -> DataFrame:
     """Route, extract, clean, validate, convert and store a batch of landed documents.
 
-    With the default text-layer extractor the document text is read by the built-in label
-    rules into a reply; any other extractor's reply text is used as it is. Extraction runs
+    With the default text-layer extractor the document text is read into a reply by the table
+    of ``labels``; any other extractor's reply text is used as it is. Extraction runs
     once: its output is saved before the cleaning job branches into its writes.
     """
     spark = files.sparkSession
-    settings = load_config().extraction
+    settings = _settings(spark, config_path)
     requests = documents.build_extraction_requests(files, settings, "content")
     extracted = materialize(inference.batch_extract(requests, extractor_factory, parallelism), "extracted")
     keyed = extracted.join(files.select("path", "modification_time"), "path").withColumn("doc_id", F.xxhash64("path", "modification_time"))
     if extractor_factory is inference.PdfTextLayerExtractor:
-        texts = keyed.where(F.col("reply_text").isNotNull()).select("doc_id", F.col("path").alias("source_file"), F.col("reply_text").alias("text"))
-        fields = extraction.extract_energy_fields(texts)
-        currency = extraction.infer_currency(texts, places)
-        location = extraction.infer_location(texts, places).drop("source")
-        fields = fields.join(currency.drop("source"), "doc_id", "left").join(location, "doc_id", "left")
+        texts = keyed.where(F.col("reply_text").isNotNull()).select("doc_id", F.col("reply_text").alias("text"))
+        fields = supplier_invoices.read_supplier_invoices(texts, labels, places)
         reply_text = fields.select("doc_id", extraction.to_reply_json(fields, F.col("currency")).alias("_reply"))
         keyed = keyed.join(reply_text, "doc_id", "left").withColumn("reply_text", F.col("_reply")).drop("_reply")
     replies = keyed.select(
@@ -128,11 +131,28 @@ def ingest_documents(
     )
 
 
-def ingest_invoice_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Whole job over the landed documents: one outcome row per landed file."""
+def _ingest_table(spark: SparkSession, data_dir: str, table: str, store_dir: str | None, config_path: str | None) -> DataFrame:
+    fixed = [read_table(spark, data_dir, name) for name in ("fx_rate_entries", "place_aliases", "document_labels")]
     store_dir = store_dir or work_path(spark, "ingest-store")
-    files = read_table(spark, data_dir, "invoice_files")
-    return ingest_documents(
-        files, read_table(spark, data_dir, "fx_rate_entries"), read_table(spark, data_dir, "place_aliases"),
-        store_dir, new_write_id(),
-    )
+    return ingest_documents(read_table(spark, data_dir, table), *fixed, store_dir, new_write_id(), config_path=config_path)
+
+
+def ingest_invoice_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, config_path: str | None = None
+) -> DataFrame:
+    """Whole job over the listed documents: one outcome row per landed file."""
+    return _ingest_table(spark, data_dir, "invoice_files", store_dir, config_path)
+
+
+def ingest_landed_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, config_path: str | None = None
+) -> DataFrame:
+    """Whole job over documents with a text layer: PDFs are read by printed labels and stored as invoices."""
+    return _ingest_table(spark, data_dir, "landed_documents", store_dir, config_path)
+
+
+def read_supplier_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fields of new suppliers' printed invoices, found by the table of labels."""
+    texts = spread_rows(read_table(spark, data_dir, "supplier_texts"))
+    labels, places = (read_table(spark, data_dir, name) for name in ("document_labels", "place_aliases"))
+    return supplier_invoices.read_supplier_invoices(texts, labels, places)

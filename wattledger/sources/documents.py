@@ -16,18 +16,23 @@ MEDIA_TYPES = {
 }
 
 
+_FILE_COLUMNS = ["path", "modificationTime AS modification_time", "length", "content"]
+
+
 def scan_raw_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` with its bytes, as ``path, modification_time, length, content``.
 
-    The binary file source skips empty files and names starting with '_' or '.'; compare with
+    The binary file source skips names starting with '_' or '.'; compare with
     a listing of the landing folder when those must be accounted for.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    )
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).selectExpr(*_FILE_COLUMNS)
+
+
+def stream_raw_documents(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The files under ``path`` as a stream, each once, in the columns of :func:`scan_raw_documents`."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    reader = reader.option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).selectExpr(*_FILE_COLUMNS)
 
 
 def _lookup(index: int):

@@ -147,7 +147,7 @@ def stream_arrival_keys(
 
 def stream_ingest_documents(
     spark: SparkSession, source: str, files_path: str, fx_path: str, store_dir: str, checkpoint: str,
-    places_path: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
+    places_path: str | None = None, labels_path: str | None = None, max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Event-driven ingest: each document announced under the raw prefix is extracted, cleaned,
     converted and upserted as its notification arrives.
@@ -165,6 +165,7 @@ def stream_ingest_documents(
         F.concat(F.lit("s3://"), F.col("bucket"), F.lit("/"), F.col("key")).alias("path")
     )
     places_path = places_path or files_path.rsplit("/", 1)[0] + "/place_aliases.parquet"
+    labels_path = labels_path or places_path.rsplit("/", 1)[0] + "/document_labels.parquet"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         files = spark.read.schema(LANDED_FILE).parquet(files_path)
@@ -174,9 +175,31 @@ def stream_ingest_documents(
         store.write_batch(paths.join(files.select("path"), "path", "left_anti"), f"{store_dir}/awaited", batch_id)
         wanted = files.join(paths, "path", "left_semi")
         outcome = ingest_documents(
-            wanted, read_rates(spark, fx_path), spark.read.parquet(places_path), store_dir, batch_id
+            wanted, read_rates(spark, fx_path), spark.read.parquet(places_path), spark.read.parquet(labels_path), store_dir, batch_id
         )
         store.write_batch(outcome, f"{store_dir}/documents", batch_id)
 
     _run(announced.writeStream.foreachBatch(per_batch), checkpoint, trigger)
     return spark.read.parquet(f"{store_dir}/documents").drop("write_id")
+
+
+def stream_ingest_files(
+    files: DataFrame, fx_path: str, places_path: str, labels_path: str, store_dir: str, checkpoint: str, trigger: dict | None = None
+) -> DataFrame:
+    """Ingest landed files as they appear: each is extracted, cleaned, converted and upserted once.
+
+    ``files`` is a stream of new files with their content, as :func:`wattledger.sources.documents.stream_raw_documents`
+    gives it. The stream's checkpoint knows which files it has handed over, so a micro-batch reads
+    only those that are new, and a restart repeats none. A file that lands again under a new
+    name is a new version of its invoice. Returns the outcome of every file.
+    """
+    from wattledger.plans.extraction import ingest_documents
+
+    spark = files.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fixed = read_rates(spark, fx_path), spark.read.parquet(places_path), spark.read.parquet(labels_path)
+        store.write_batch(ingest_documents(batch, *fixed, store_dir, batch_id), f"{store_dir}/documents", batch_id)
+
+    _run(files.writeStream.foreachBatch(per_batch), checkpoint, trigger)
+    return spark.read.parquet(f"{store_dir}/documents").drop("write_id")
