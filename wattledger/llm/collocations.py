@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattledger.llm.bit_table import is_marked, mark_hashes
 from wattledger.llm.saving import SavedTables
 from wattledger.llm.text_arrays import LOWER, find_words, mix, span_hashes, text_blocks
 
@@ -31,8 +32,6 @@ SUBSUMED_PERCENT = 100
 LISTED = 2000
 NO_LANGUAGE = "und"
 
-# Bits that mark the frequent phrases of one length: 4 MB.
-TABLE_BITS = 25
 # Stripes of prefixes with at least this share of all words are merged in parts, dealt by the next word,
 # and so is the stripe of the empty prefix, which has them all.
 HOT_SHARE = 1e-3
@@ -54,11 +53,6 @@ def _phrase_hashes(words: np.ndarray, at: np.ndarray, width: int, languages: np.
     return total
 
 
-def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - TABLE_BITS)
-    return table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-
 def _language_hashes(column: pa.Array) -> np.ndarray:
     found = [span_hashes(np.frombuffer(x, np.uint8), np.array([0]), np.array([len(x)]))[0] for x in (v.encode() or b"\0" for v in column.dictionary.to_pylist())]
     return np.array(found, np.uint64)[column.indices.to_numpy()] if found else np.zeros(0, np.uint64)
@@ -78,7 +72,7 @@ def _stripes(width: int, frequent=None, hot: np.ndarray | None = None):
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(frequent.value, np.uint8) if frequent else None
+        table = frequent.value if frequent else None
         for batch in batches:
             names = batch.column(0).dictionary_encode()
             known = _language_hashes(names)
@@ -94,9 +88,9 @@ def _stripes(width: int, frequent=None, hot: np.ndarray | None = None):
                 words, languages = span_hashes(data, starts, ends), known[row + text]
                 prefix = _phrase_hashes(words, at, width - 1, languages[at])
                 if table is not None:
-                    known_too = _marked(table, prefix)
+                    known_too = is_marked(table, prefix)
                     at, prefix = at[known_too], prefix[known_too]
-                    known_too = _marked(table, _phrase_hashes(words, at + 1, width - 1, languages[at]))
+                    known_too = is_marked(table, _phrase_hashes(words, at + 1, width - 1, languages[at]))
                     at, prefix = at[known_too], prefix[known_too]
                 if not len(at):
                     continue
@@ -150,16 +144,6 @@ def _with_hashes(phrases: DataFrame, width: int) -> DataFrame:
     return phrases.select("lang", "phrase", "n").mapInArrow(find, "hash bigint, n bigint")
 
 
-def _mark(hashes: DataFrame) -> bytes:
-    """A table with the bits of the hashes set. Only the set bytes reach the driver, at most the whole table."""
-    bit = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    bits = F.bit_or(F.expr(f"shiftleft(1, CAST(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 7 AS INT))"))
-    found = hashes.groupBy(F.shiftright(bit, 3).alias("byte")).agg(bits.alias("bits")).toArrow()
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    table[found["byte"].to_numpy()] = found["bits"].to_numpy()
-    return table.tobytes()
-
-
 def count_phrases(docs: DataFrame, saved: SavedTables, least: int = LEAST_OCCURRENCES, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """Phrases that occur at least ``least`` times as ``lang, phrase, width, n, extended``, and ``lang, n_words``.
 
@@ -173,7 +157,7 @@ def count_phrases(docs: DataFrame, saved: SavedTables, least: int = LEAST_OCCURR
     found = [saved.save(words.where(F.col("n") >= least).select("lang", F.col("next").alias("phrase"), "prefix", "n"), "phrases-1")]
     for width in range(2, longest + 1):
         hashes = _with_hashes(found[-1], width - 1)
-        frequent = spark.sparkContext.broadcast(_mark(hashes))
+        frequent = spark.sparkContext.broadcast(mark_hashes(hashes))
         # At most 1 / HOT_SHARE phrases, as each word starts one phrase of a length.
         hot = hashes.where(F.col("n") >= many).toArrow()["hash"].to_numpy().view(np.uint64)
         merged = _merged(texts.mapInArrow(_stripes(width, frequent, hot), _STRIPES)).where(F.col("n") >= least)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.llm.bit_table import is_marked, mark_hashes
+from wattledger.llm.saving import SavedTables
 from wattledger.llm.text_arrays import find_words, span_hashes, text_blocks
 
 # Bytes that decide on a cut: two words or three.
@@ -25,6 +27,8 @@ CHUNK_WORDS = 5
 LONGEST_CHUNK = 64
 # Chunks at both ends of a copied passage are cut elsewhere, so a passage of 50 words shows about 40.
 MIN_COPIED_WORDS = 12
+# Bits that mark the repeated digests: 16 MB.
+REPEATED_BITS = 27
 
 _GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, 256, np.uint32)
 
@@ -64,8 +68,11 @@ def _runs(first: np.ndarray, text: np.ndarray, words: np.ndarray) -> tuple[np.nd
     return np.concatenate((number[onward], begin[back])), np.concatenate((last[onward], number[back]))
 
 
-def cut_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, length, digest`` of all runs of chunks; places count bytes of the UTF-8 text."""
+def cut_runs(docs: DataFrame, wanted=None) -> DataFrame:
+    """``doc_id, start, length, digest`` of all runs of chunks; places count bytes of the UTF-8 text.
+
+    ``wanted``, a broadcast table of bits, leaves out most runs whose digest isn't marked in it.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,9 +82,13 @@ def cut_runs(docs: DataFrame) -> DataFrame:
                     continue
                 one, last = _runs(first, text, words)
                 text, start, end = text[one], start[one], end[last]
+                digests = span_hashes(data, start, end)
+                if wanted:
+                    kept = is_marked(wanted.value, digests)
+                    text, start, end, digests = text[kept], start[kept], end[kept], digests[kept]
                 columns = [
                     batch.column(0).take(pa.array(text + row)), pa.array((start - offsets[text]).astype(np.int32)),
-                    pa.array((end - start).astype(np.int32)), pa.array(span_hashes(data, start, end).view(np.int64)),
+                    pa.array((end - start).astype(np.int32)), pa.array(digests.view(np.int64)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "digest"])
 
@@ -117,12 +128,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     text. Nothing else changes, white space included; a null text stays null. Rows with a null
     ``doc_id`` are left as they are, and rows with equal ids count as one document.
     """
-    # Runs are cut twice, for their digests and for their places: that costs less than keeping them.
-    runs = cut_runs(docs.where("doc_id IS NOT NULL"))
+    # Runs are cut twice, for their digests and for their places: that costs less than keeping them. The second
+    # time, a table of the repeated digests keeps most others from being shuffled.
+    named, saved = docs.where("doc_id IS NOT NULL"), SavedTables(docs.sparkSession, "passages")
     # First document of each digest that two or more hold: one small row per digest and task is shuffled.
-    places = runs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    again = places.where("first < last").select("digest", "first")
-    copies = runs.join(again, "digest").where(F.col("doc_id") > F.col("first"))
+    places = cut_runs(named).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    again = saved.save(places.where("first < last").select("digest", "first"), "repeated")
+    wanted = docs.sparkSession.sparkContext.broadcast(mark_hashes(again.withColumnRenamed("digest", "hash"), REPEATED_BITS))
+    copies = cut_runs(named, wanted).join(again, "digest").where(F.col("doc_id") > F.col("first"))
     found = F.array_sort(F.collect_set(F.struct("start", "length"))).alias("copied")
     copied = copies.groupBy(F.col("doc_id").alias("_id")).agg(found)
     kind = docs.schema["doc_id"].dataType.simpleString()
