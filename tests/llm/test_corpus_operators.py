@@ -66,6 +66,15 @@ def test_near_duplicates_of_four_fifths_go(spark, documents):
         assert corpus_pipeline.keep_one_of_near_duplicates(spark, documents([words, text]), "").count() == kept
 
 
+def test_one_of_several_equal_rows_stays(spark, documents):
+    rows = documents([prose(1, 40), prose(1, 40), prose(2, 40)])
+    nameless = rows.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("bigint"))
+    docs = rows.unionByName(rows.where("doc_id < 1")).unionByName(nameless.withColumn("text", F.lit(prose(3, 40)))).unionByName(nameless.withColumn("text", F.lit(prose(3, 40))))
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id is None, r.doc_id, r.text) for r in found.collect()) == [(False, 0, prose(1, 40)), (False, 2, prose(2, 40)), (True, None, prose(3, 40))]
+    assert found.columns == docs.columns
+
+
 def test_languages_of_held_out_texts(documents):
     alphabets = {"aa": "abcde", "bb": "defgh", "cc": "ghijk"}
     make = lambda lang, i: " ".join("".join(random.Random(f"{lang}{i}{k}").choices(alphabets[lang], k=5)) for k in range(12))
@@ -96,12 +105,13 @@ def test_packing_uses_every_piece_once():
             assert sum(n for _, n in plan) <= 1.01 * (histogram * np.arange(257)).sum() / 256 + 1
 
 
-def test_packed_tokens_give_the_texts_back(odd_documents):
+def test_packed_tokens_give_the_texts_back(odd_documents, documents):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    ends = documents([(None, None, None)] * 20 + ["a <|endoftext|> b", "<|endoftext|><|endoftext", "'S it\u2019s  \r\n x"]).where("doc_id >= 20")
+    odd_documents = odd_documents.unionByName(ends)
     pieces = packing.cut_documents(odd_documents, os.path.join(folder, packing.RANKS_FILE)).where("doc_id <> 7").cache()
     rows = sorted(packing.pack_pieces(pieces).collect(), key=lambda r: (r.doc_id, r.piece))
     texts = by_id(odd_documents)

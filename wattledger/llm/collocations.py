@@ -37,6 +37,8 @@ NO_LANGUAGE = "und"
 HOT_SHARE = 1e-3
 STRIPE_PARTS = 64
 PARTS_OF_ALL = 4096
+# Bytes of text whose stripes a task merges before they are shuffled.
+MERGED_BYTES = 1 << 20
 
 # Marks that end a piece of text, as line feeds; A-Z in lower case.
 _PIECES = LOWER.copy()
@@ -76,7 +78,7 @@ def _stripes(width: int, frequent=None, hot: np.ndarray | None = None):
         for batch in batches:
             names = batch.column(0).dictionary_encode()
             known = _language_hashes(names)
-            for row, data, offsets in text_blocks(batch.column(1)):
+            for row, data, offsets in text_blocks(batch.column(1), MERGED_BYTES):
                 data = _PIECES[data]
                 starts, ends, bounds = find_words(data, offsets)
                 if not len(starts):

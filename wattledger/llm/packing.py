@@ -25,6 +25,8 @@ from wattledger.llm.saving import SavedTables
 CAPACITY = 2048
 END_ID = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Tokens of this vocabulary that the file of ranks doesn't hold; a text may spell them out.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIT_STEPS = 300
@@ -38,7 +40,7 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
@@ -56,7 +58,7 @@ def cut_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) ->
             for first in range(0, batch.num_rows, 500):
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for row in range(first, min(first + 500, batch.num_rows)):
-                    found = encoding.encode_to_numpy(batch.column(1)[row].as_py() or "", disallowed_special=())
+                    found = encoding.encode_to_numpy(batch.column(1)[row].as_py() or "", allowed_special="all")
                     found = np.append(found, END_ID).astype("<u4")
                     cuts = [0, *range(len(found) % capacity or capacity, len(found) + 1, capacity)]
                     for piece, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):

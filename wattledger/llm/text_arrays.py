@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+# Small blocks keep the arrays of 64-bit numbers made from them within a few megabytes.
+BLOCK_BYTES = 1 << 18
 
 # White space between words: \x20 and \x09-\x0D.
 SPACE = np.zeros(256, bool)
