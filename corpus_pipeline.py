@@ -18,6 +18,7 @@ from wattledger.llm.near_duplicates import find_near_duplicates
 from wattledger.llm.packing import RANKS_FILE, cut_documents, pack_pieces
 from wattledger.llm.saving import SavedTables
 from wattledger.llm.site_lines import remove_widespread_lines
+from wattledger.session import configure
 
 # Documents at least this similar are near duplicates. At exactly that similarity, fewer equal
 # coordinates of 32 than ``SIGNATURE_MATCHES`` have a probability of 3 in 100,000.
@@ -34,6 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without a letter go, and so do those that fit two languages alike. Where no document
     is labelled, nothing can be told and every document stays.
     """
+    configure(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs
@@ -47,9 +49,12 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    kept = find_near_duplicates(docs, SIMILARITY_PERCENT, SIGNATURE_MATCHES).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """The document with the smallest id of each group of near duplicates; one of several equal rows."""
+    kept = find_near_duplicates(docs, SIMILARITY_PERCENT, SIGNATURE_MATCHES).where("kept").groupBy(F.col("doc_id").alias("_id"))
+    found = docs.join(kept.agg(F.count("*").alias("_rows")), F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Hardly any id is there twice, so the texts of most documents need no comparison.
+    repeated = found.where("_rows > 1").dropDuplicates(["doc_id", "text"])
+    return found.where("_rows = 1").unionByName(repeated).select(*docs.columns)
 
 
 def mix_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
