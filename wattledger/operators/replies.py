@@ -42,6 +42,7 @@ from wattledger.functions.payload import (
     is_object,
     json_number_or_null,
     kind,
+    number_value,
     object_keys,
     parse_json_strict,
     restore_nonfinite,
@@ -339,3 +340,21 @@ def clean_records(analysed: DataFrame, fx_entries: DataFrame) -> DataFrame:
         warning_codes(converted).alias("warning_codes"),
         F.when(F.size(extras) > 0, restore_nonfinite(F.to_json(extras))).alias("extra_fields"),
     )
+
+
+def compare_models(raw: DataFrame, analysed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per prompt version and model: replies, accepted and clean ones, tokens and median duration.
+
+    ``raw`` and ``analysed`` have all replies and ``cleaned`` the records of the accepted ones. Rejected replies cost tokens too.
+    An envelope that is no valid JSON, or whose token count is no number, adds 0.
+    """
+    tokens = lambda name: F.coalesce(F.sum(number_value(F.try_variant_get("_usage", f"$.usage.{name}", "variant")).cast("bigint")), F.lit(0))
+    clean = cleaned.where(F.size("warning_codes") == 0).select("reply_id", F.lit(True).alias("_clean"))
+    joined = raw.withColumn("_usage", parse_json_strict(F.col("envelope")))
+    joined = joined.join(analysed.select("reply_id", "status"), "reply_id").join(clean, "reply_id", "left")
+    accepted = F.count_if(F.col("status") == "accepted")
+    return joined.groupBy(*[F.coalesce(c, F.lit("unknown")).alias(c) for c in ("prompt_version", "model_used")]).agg(
+        F.count("*").alias("replies"), accepted.alias("accepted"), F.count("_clean").alias("accepted_clean"),
+        (accepted / F.count("*")).alias("accepted_share"), tokens("inputTokens").alias("input_tokens"), tokens("outputTokens").alias("output_tokens"),
+        F.median("duration_ms").alias("median_duration_ms"),
+    )

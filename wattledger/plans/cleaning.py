@@ -129,6 +129,13 @@ def clean_reply_records(spark: SparkSession, data_dir: str, store_dir: str | Non
     return cleaned
 
 
+def compare_extraction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acceptance, clean results, tokens and duration of each model and prompt version."""
+    analysed = analysed_replies(spark, data_dir)
+    raw = read_table(spark, data_dir, "extraction_replies")
+    return replies.compare_models(raw, analysed, replies.clean_records(analysed, read_table(spark, data_dir, "fx_rate_entries")))
+
+
 def unnest_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line item of each reply that carries a line item list."""
     return line_items.unnest_line_items(parsed_replies(spark, data_dir))

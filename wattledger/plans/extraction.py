@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.config import ExtractionSettings, load_config
-from wattledger.operators import extraction, inference, supplier_invoices
+from wattledger.operators import extraction, inference, landing, supplier_invoices
 from wattledger.plans.cleaning import process_batch
 from wattledger.session import materialize, spread_rows, work_path
 from wattledger.sources import documents
@@ -156,3 +156,13 @@ def read_supplier_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = spread_rows(read_table(spark, data_dir, "supplier_texts"))
     labels, places = (read_table(spark, data_dir, name) for name in ("document_labels", "place_aliases"))
     return supplier_invoices.read_supplier_invoices(texts, labels, places)
+
+
+def reconcile_landing_zone(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Compare landed files with the notifications received, and ingest the files that none announced."""
+    files = read_table(spark, data_dir, "invoice_files")
+    found = materialize(landing.reconcile_landing_zone(files, read_table(spark, data_dir, "arrival_events")), "landing-zone")
+    fixed = [read_table(spark, data_dir, name) for name in ("fx_rate_entries", "place_aliases", "document_labels")]
+    missed = files.join(found.where("to_process").select("path"), "path", "left_semi")
+    ingest_documents(missed, *fixed, store_dir or work_path(spark, "ingest-store"), new_write_id())
+    return found
