@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on small rows and on odd ones."""
 
+import hashlib
 import os
 import random
 import re
@@ -206,7 +207,7 @@ def test_short_pages_lose_header_and_footer_and_copies_stay(documents):
 def test_likeness_estimates_weighted_jaccard(documents):
     one = prose(1, 900)
     other = " ".join(one.split()[:600]) + " " + prose(2, 300)
-    samples = fingerprints.with_samples(documents([one, other, one]), "text", "s").select("doc_id", "s")
+    samples = fingerprints.with_samples(documents([one, other, one]), "text", ["doc_id"]).withColumnRenamed("samples", "s")
     pairs = samples.alias("x").join(samples.alias("y"), F.expr("x.doc_id = 0")).select("y.doc_id", F.col("x.s").alias("a"), F.col("y.s").alias("b"))
     found = {r[0]: r[1] for r in pairs.select("doc_id", fingerprints.likeness("a", "b")).collect()}
     assert found[0] == found[2] == 1 and found[1] == pytest.approx(0.5, abs=0.15)
@@ -216,12 +217,27 @@ def test_likeness_with_a_very_frequent_pair(documents):
     words = prose(1, 200)
     rows = [words + " again" * 1001, words + " again again"]
     one, other = (Counter(zip(x.split(), x.split()[1:], strict=False)) for x in rows)
-    samples = fingerprints.with_samples(documents(rows), "text", "s").select("doc_id", "s")
+    samples = fingerprints.with_samples(documents(rows), "text", ["doc_id"]).withColumnRenamed("samples", "s")
     pair = samples.alias("x").join(samples.alias("y"), F.expr("x.doc_id < y.doc_id"))
     found = pair.select(fingerprints.likeness("x.s", "y.s")).first()[0]
     assert found == pytest.approx((one & other).total() / (one | other).total(), abs=0.1)
 
 
+def test_fingerprints_with_edits_equal_plain_python(documents):
+    """Every column; likenesses within the error of an estimate."""
+    texts = [prose(i % 9, 40 + 30 * i) + " é\n again" * i for i in range(24)] + [None, "", "one", "two words", "x " * 3000]
+    pairs = lambda text: Counter(zip(words := WORD.findall(text), [*words[1:], None], strict=True))
+    exact = lambda a, b: (pairs(a) & pairs(b)).total() / ((pairs(a) | pairs(b)).total() or 1) if a.strip() or b.strip() else 1
+    found, errors = by_id(fingerprints.fingerprint_with_edits(documents(texts))), []
+    for i, text in enumerate(texts):
+        text, after, row = text or "", texts[i - 1] or "", found[i]
+        third = len(text) // 3
+        edited = text[: len(text) - third] + after[:third]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        errors += [row.near_edited - exact(text, edited), row.near_next - exact(text, after)]
+    assert np.abs(errors).max() < 0.2 and np.abs(errors).mean() < 0.05 and abs(np.mean(errors)) < 0.02
+
+
 def test_block_model_on_other_pages():
     model = main_text.train_block_model(labelled_pages.labelled_pages(200))
     pairs = [(a, b) for page, labels in labelled_pages.labelled_pages(60, seed=9) for a, b in zip(model.decode(main_text.read_blocks(page, model.known)[1]), labels, strict=True)]
