@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from wattledger.operators.ordering import with_position
 
 SAMPLES = 128
+# Samples that one row draws, each in a column: more columns take longer to plan, fewer make more rows.
+COLUMNS = 16
 # Documents with neighbouring ids that one window holds.
 NEIGHBOURS = 1000
 # Rows of two numbers that are broadcast at most; more are joined by a shuffle.
@@ -50,13 +52,13 @@ def weighted_terms(text: Column) -> Column:
     return named(named(words, pairs), count)
 
 
-def drawn_value(sample: int) -> Column:
-    """What the columns ``term`` and ``weight`` draw in one sample: the smallest of a text is its sample.
+def drawn_value(column: int) -> Column:
+    """What ``term`` and ``weight`` draw in one column of a ``part`` of the samples: the smallest of a text is its sample.
 
     The value x * exp(-r * t) is given by its place in the exponential distribution, from 0 to 2**62. It
     differs for each term and t, so it names them as well.
     """
-    bits = lambda draw: F.shiftrightunsigned(F.xxhash64("term", F.lit(sample), F.lit(draw)), 2)
+    bits = lambda draw: F.shiftrightunsigned(F.xxhash64("term", "part", F.lit(3 * column + draw)), 2)
     exponential = lambda draw: -F.log1p(-(bits(draw) + F.lit(0.5)) / F.lit(_SCALE))
     x, y, z = exponential(0), exponential(1), exponential(2)
     r = F.log1p(y / x) + z
@@ -72,9 +74,12 @@ def with_samples(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
     A text without words has no samples.
     """
     terms = df.select(*keys, F.explode_outer(weighted_terms(F.col(text))).alias("_term")).select(*keys, "_term.term", "_term.weight")
-    drawn = terms.groupBy(*keys).agg(*[F.min(F.when(F.col("term").isNotNull(), drawn_value(i))).alias(f"_{i}") for i in range(SAMPLES)])
-    short = F.transform(F.array(*[f"_{i}" for i in range(SAMPLES)]), lambda x: F.xxhash64(x).bitwiseAND(F.lit(0xFFFF)).cast("int"))
-    return drawn.select(*keys, F.when(F.col("_0").isNull(), F.array().cast("array<int>")).otherwise(short).alias("samples"))
+    drawing = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // COLUMNS - 1))).alias("part"))
+    names = [f"_{i}" for i in range(COLUMNS)]
+    drawn = drawing.groupBy(*keys, "part").agg(*[F.min(F.when(F.col("term").isNotNull(), drawn_value(i))).alias(n) for i, n in enumerate(names)])
+    parts = drawn.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", F.array(*names).alias("values")))).alias("parts"))
+    drawn_by_any = F.filter(F.flatten("parts.values"), lambda x: x.isNotNull())
+    return parts.select(*keys, F.transform(drawn_by_any, lambda x: F.xxhash64(x).bitwiseAND(F.lit(0xFFFF)).cast("int")).alias("samples"))
 
 
 def fingerprint(samples: str) -> Column:
