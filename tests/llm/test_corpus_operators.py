@@ -246,6 +246,24 @@ def test_block_model_on_other_pages():
         main_text.read_blocks(odd, model.known)
 
 
+def test_articles_without_a_telling_container():
+    """The pages are made up for the test, in layouts that the training pages don't write."""
+    model = main_text.train_block_model(labelled_pages.labelled_pages())
+    lines = ["Council approves bridge", "The council met on Tuesday evening to discuss the new bridge over the river.",
+             "Residents had asked for a safer crossing, since the old one closed two years ago after a flood.",
+             "Work should begin in spring, and the road will stay open."]
+    article = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])
+    menu = '<a href="/">Home</a> <a href="/n">News</a>'
+    for page in (
+        f'<div id="top">{menu}</div><div id="bodyContent">{article}</div><div id="bottom">© 2024 Example</div>',
+        f"<div><div><ul><li>{menu}</li></ul></div><div><div>{article}</div></div></div>",
+        f"<table><tr><td>{menu}</td></tr><tr><td>{article}</td></tr></table>",
+        f'{article}<p><a href="/a">Next story</a></p>',
+    ):
+        texts, features = main_text.read_blocks(f"<body>{page}</body>", model.known)
+        assert [t for t, main in zip(texts, model.decode(features), strict=True) if main] == lines
+
+
 def test_elements_without_an_end_keep_the_text_after_them():
     texts = lambda page: main_text.read_blocks(page, {})[0]
     assert texts('<p>One</p><svg width="9" /><p>Two</p><svg><text>icon</text></svg><p>Three</p>') == ["One", "Two", "Three"]

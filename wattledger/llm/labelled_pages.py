@@ -16,6 +16,9 @@ SIDEBAR_CLASSES = ["sidebar", "side", "widget", "related", "recommended", "popul
 COMMENT_CLASSES = ["comments", "comment", "comment-list", "replies", "disqus", "responses", "discussion"]
 NAVIGATION_CLASSES = ["nav", "menu", "navbar", "breadcrumb", "breadcrumbs", "topbar", "pagination", "toc"]
 
+# Share of pages without telling containers, so that the model learns from texts as well.
+PLAIN_PAGES = 0.27
+
 
 @dataclass
 class PageWriter:
@@ -49,7 +52,7 @@ class PageWriter:
 
     def prose(self, main: bool, least: int, most: int) -> None:
         for _ in range(self.draw.randint(least, most)):
-            self.block("p", main, *self.draw.choice([(1, 5), (6, 20), (20, 90)]))
+            self.block("p", main, *self.draw.choice([(1, 5), (6, 20), (20, 90)]), self.draw.choice([".", ".", ".", ""]))
 
     def aside(self) -> None:
         """Something that isn't main text, which may stand inside the article as well."""
@@ -81,7 +84,32 @@ class PageWriter:
             elif extra == 3:
                 self.aside()
 
+    def menu(self, tag: str) -> None:
+        """Links beside each other, or their bare words, in one block."""
+        names = [self.words(1, 2) for _ in range(self.draw.randint(2, 6))]
+        shown = [f'<a href="/x">{n}</a>' for n in names] if self.draw.random() < 0.7 else names
+        self.html.append(f"<{tag}>{' '.join(shown)}</{tag}>")
+        self.labels.append(False)
+
+    def plain_page(self) -> None:
+        """A page whose boxes have no telling tag or name, so that only the texts and their order show what is main."""
+        table = self.draw.random() < 0.4
+        cell, depth = "td" if table else "div", self.draw.randint(0, 3)
+        self.html.append("<!DOCTYPE html><html><body>" + "<table><tr>" * table)
+        if self.draw.random() < 0.8:
+            self.menu(cell) if self.draw.random() < 0.6 else self.box(cell, [], self.links)
+        self.html.append(f"<{cell}>" * table + "<div>" * depth)
+        self.article()
+        self.html.append("</div>" * depth + f"</{cell}>" * table)
+        for _ in range(self.draw.randint(0, 2)):
+            self.draw.choice([self.aside, lambda: self.box(cell, [], self.links), lambda: self.menu(cell)])()
+        if self.draw.random() < 0.6:
+            self.block(cell, False, 1, 8, " ©")
+        self.html.append("</tr></table>" * table + "</body></html>")
+
     def page(self) -> None:
+        if self.draw.random() < PLAIN_PAGES:
+            return self.plain_page()
         self.html.append("<!DOCTYPE html><html><body>")
         if self.draw.random() < 0.4:
             self.box("header", [], lambda: self.block(self.draw.choice(["p", "div", "h1", "h2"]), False, 1, 6, ""))
