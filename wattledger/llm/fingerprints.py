@@ -53,12 +53,12 @@ def weighted_terms(text: Column) -> Column:
 
 
 def drawn_value(column: int) -> Column:
-    """What ``term`` and ``weight`` draw in one column of a ``part`` of the samples: the smallest of a text is its sample.
+    """What ``mixed`` (a hash of a term and a part of the samples) and ``weight`` draw in one column; a text's smallest is its sample.
 
     The value x * exp(-r * t) is given by its place in the exponential distribution, from 0 to 2**62. It
     differs for each term and t, so it names them as well.
     """
-    bits = lambda draw: F.shiftrightunsigned(F.xxhash64("term", "part", F.lit(3 * column + draw)), 2)
+    bits = lambda draw: F.shiftrightunsigned(F.xxhash64(F.col("mixed").bitwiseXOR(F.lit(3 * column + draw))), 2)
     exponential = lambda draw: -F.log1p(-(bits(draw) + F.lit(0.5)) / F.lit(_SCALE))
     x, y, z = exponential(0), exponential(1), exponential(2)
     r = F.log1p(y / x) + z
@@ -75,6 +75,7 @@ def with_samples(df: DataFrame, text: str, keys: list[str]) -> DataFrame:
     """
     terms = df.select(*keys, F.explode_outer(weighted_terms(F.col(text))).alias("_term")).select(*keys, "_term.term", "_term.weight")
     drawing = terms.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // COLUMNS - 1))).alias("part"))
+    drawing = drawing.withColumn("mixed", F.xxhash64("term", "part"))
     names = [f"_{i}" for i in range(COLUMNS)]
     drawn = drawing.groupBy(*keys, "part").agg(*[F.min(F.when(F.col("term").isNotNull(), drawn_value(i))).alias(n) for i, n in enumerate(names)])
     parts = drawn.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", F.array(*names).alias("values")))).alias("parts"))
