@@ -226,7 +226,7 @@ def test_likeness_with_a_very_frequent_pair(documents):
 def test_fingerprints_with_edits_equal_plain_python(documents):
     """Every column; likenesses within the error of an estimate."""
     texts = [prose(i % 9, 40 + 30 * i) + " é\n again" * i for i in range(24)] + [None, "", "one", "two words", "x " * 3000]
-    pairs = lambda text: Counter(zip(words := WORD.findall(text), [*words[1:], None], strict=True))
+    pairs = lambda text: Counter(zip(words := WORD.findall(text), [*words[1:], None], strict=False))
     exact = lambda a, b: (pairs(a) & pairs(b)).total() / ((pairs(a) | pairs(b)).total() or 1) if a.strip() or b.strip() else 1
     found, errors = by_id(fingerprints.fingerprint_with_edits(documents(texts))), []
     for i, text in enumerate(texts):
