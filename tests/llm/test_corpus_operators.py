@@ -86,6 +86,13 @@ def test_languages_of_held_out_texts(documents):
     assert found[60].lang_pred == "und" and found[60].score == 0
 
 
+def test_filtered_languages_are_predicted_once(documents):
+    docs = documents([("abc abd", "aa", None), ("xyz xyw", "bb", None)])
+    found = corpus_pipeline.keep_known_languages(docs.sparkSession, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.lang for r in found.orderBy("doc_id").collect()] == ["aa", "bb"]
+
+
 def test_codewords_differ():
     for n in (2, 4, 6, 7, 40):
         code = language.codewords(n)
@@ -106,6 +113,17 @@ def test_packing_uses_every_piece_once():
             assert sum(n for _, n in plan) <= 1.01 * (histogram * np.arange(257)).sum() / 256 + 1
 
 
+def test_pieces_of_frequent_lengths_are_ranked_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANKED_TOGETHER", 10)
+    pieces = spark.range(700).selectExpr("id AS doc_id", "0 AS piece", "IF(id < 600, 64, id % 50 + 1) AS length")
+    found = packing.pack_pieces(pieces, 64)
+    ends = Counter()
+    for r in found.orderBy("sequence_id", "offset").collect():
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert sum(ends.values()) == 600 * 64 + 2 * sum(range(1, 51)) and max(ends.values()) == 64
+
+
 def test_packed_tokens_give_the_texts_back(odd_documents, documents):
     from tokenizers import Tokenizer
 

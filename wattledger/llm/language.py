@@ -136,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [pa.array(langs, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["lang", "score"]
             )
 
-    found = F.arrow_udf(predict, "lang string, score double")("text")
+    # A filter on the result would predict a deterministic function once more, with a second Python worker per task.
+    found = F.arrow_udf(predict, "lang string, score double").asNondeterministic()("text")
     return (
         docs.withColumn("lang_pred", found)
         .withColumn("score", F.col("lang_pred.score"))

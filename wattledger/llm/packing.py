@@ -30,8 +30,8 @@ ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIT_STEPS = 300
-# Pieces that one window ranks.
-RANKED_TOGETHER = 50_000
+# Pieces that one window ranks and holds in memory: 16 MB of ids if all are full sequences.
+RANKED_TOGETHER = 2_000
 
 
 @cache
@@ -195,8 +195,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sequences[slot] + at - before[slot]), pa.array(offsets[slot])], ["sequence_id", "offset"])
 
     # Ranks within a length: places within buckets of bounded size, and the sizes of the buckets before.
-    buckets = int(histogram.sum() // RANKED_TOGETHER + 1)
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    # A frequent length has many buckets, a rare one a single one, so there are few sizes.
+    buckets = F.element_at(F.lit(histogram[1:] // RANKED_TOGETHER + 1), F.col("length").cast("int"))
+    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), buckets))
     sizes = dealt.groupBy("length", "_bucket").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
