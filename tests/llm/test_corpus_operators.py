@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -67,6 +68,13 @@ def test_near_duplicates_of_four_fifths_go(spark, documents):
         assert corpus_pipeline.keep_one_of_near_duplicates(spark, documents([words, text]), "").count() == kept
 
 
+def test_near_duplicates_leave_nothing_but_their_result_on_disk(documents):
+    found = near_duplicates.find_near_duplicates(documents([prose(1, 40), prose(1, 40), prose(2, 40)]))
+    tables = {os.path.dirname(urlparse(file).path) for file in found.inputFiles()}
+    assert len(tables) == 1 and os.listdir(os.path.dirname(*tables)) == [os.path.basename(*tables)]
+    assert sorted(r.component_id for r in found.collect()) == [0, 0, 2]
+
+
 def test_one_of_several_equal_rows_stays(spark, documents):
     rows = documents([prose(1, 40), prose(1, 40), prose(2, 40)])
     nameless = rows.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("bigint"))

@@ -236,12 +236,14 @@ def find_near_duplicates(
 
     names = sets.select("set_a", "set_b", "doc")
     names = names.join(roots, names.doc == roots.node, "left").select("set_a", "set_b", F.coalesce("root", "doc").alias("doc"))
-    return (
+    groups = (
         sketches.select("doc_id", "n_shingles", "set_a", "set_b")
         .join(names, ["set_a", "set_b"], "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("doc", "doc_id")).otherwise(F.col("doc_id")))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+    # The sketches hold all shingles and take as much room as the texts; they must not stay for as long as the result.
+    return saved.save_result(groups, "groups")
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:

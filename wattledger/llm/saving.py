@@ -31,3 +31,9 @@ class SavedTables:
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written[name])
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def save_result(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df``, the only result that is returned, and delete all other tables of this object."""
+        result = self.save(df, name)
+        self.remove(*(x for x in self.written if x != name))
+        return result
